@@ -128,3 +128,14 @@ def suppression_flag_profile(raw: DataFrame, marker: str = FLAG_MARKER) -> DataF
                for i, c in enumerate(cols)]
     return raw.agg(*aggs).select(F.inline(F.array(*structs)))
 
+
+
+class EmptyExtract(RuntimeError):
+    """An extract with no rows; nothing may be written for it."""
+
+
+def require_rows(df: DataFrame) -> DataFrame:
+    """Return ``df`` unchanged, or raise when it has no rows."""
+    if df.isEmpty():
+        raise EmptyExtract("the extract has no rows; nothing is written")
+    return df
