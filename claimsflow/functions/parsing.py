@@ -24,11 +24,18 @@ def numeric_text(col: Column) -> Column:
     return F.regexp_extract(col.cast("string"), NUMBER_PATTERN, 1)
 
 
+def _when_number(col: Column, cast) -> Column:
+    # Only text that matched the pattern reaches the cast; a failed cast takes
+    # an exception path, which is slow when a column is mostly blanks.
+    text = numeric_text(col)
+    return F.when(text != F.lit(""), cast(text))
+
+
 def parse_count(col: Column) -> Column:
     """Parse text into a whole-number count (bigint), NULL when unparseable."""
-    return numeric_text(col).try_cast("decimal(38,0)").try_cast("bigint")
+    return _when_number(col, lambda t: t.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def parse_amount(col: Column) -> Column:
     """Parse text into an amount with two decimals, NULL when unparseable."""
-    return numeric_text(col).try_cast(AMOUNT_TYPE)
+    return _when_number(col, lambda t: t.try_cast(AMOUNT_TYPE))

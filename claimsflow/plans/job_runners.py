@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsflow.operators import cleaning, profiling
 from claimsflow.plans import jobs, landing
 from claimsflow.plans.profiles import DEFAULT_SLICE_FIELD, DEFAULT_SLICE_VALUE
-from claimsflow.plans.reports import clean_table
+from claimsflow.plans.reports import clean_table, materialized_clean
 from claimsflow.session import run_folder
 from claimsflow.sinks import files
 from claimsflow.sources import pages as page_source
@@ -34,7 +34,7 @@ def extract_clean_job(spark: SparkSession, data_dir: str, extract_id: int | None
 
 
 def load_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.load_validate(clean_table(spark, data_dir), run_folder(spark, "load"))
+    return jobs.load_validate(materialized_clean(spark, data_dir), run_folder(spark, "load"))
 
 
 def extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def national_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.dashboard_refresh(clean_table(spark, data_dir), run_folder(spark, "dashboard"))
+    return jobs.dashboard_refresh(materialized_clean(spark, data_dir),
+                                  run_folder(spark, "dashboard"))
 
 
 def year_partition_refresh(spark: SparkSession, data_dir: str, data_year: int | None = None) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.operators import modeling
-from claimsflow.plans.reports import clean_table
+from claimsflow.plans.reports import materialized_clean
 
 
 def specialty_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.specialty_prediction(clean_table(spark, data_dir))
+    return modeling.specialty_prediction(materialized_clean(spark, data_dir))
 
 
 def suppressed_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.suppressed_claims_estimate(clean_table(spark, data_dir))
+    return modeling.suppressed_claims_estimate(materialized_clean(spark, data_dir))
 
 
 def prescriber_drug_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.prescriber_drug_clusters(clean_table(spark, data_dir))
+    return modeling.prescriber_drug_clusters(materialized_clean(spark, data_dir))

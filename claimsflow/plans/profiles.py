@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.operators import approx, profiling, quality, sampling
-from claimsflow.plans.reports import clean_table
+from claimsflow.plans.reports import clean_table, materialized_clean
 from claimsflow.schema import GENERIC, STATE
 from claimsflow.session import run_folder
 from claimsflow.sources.tables import raw_claims, slice_candidates, state_codes
@@ -77,7 +77,7 @@ def npi_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample_by_state(spark: SparkSession, data_dir: str, n: int = 20,
                            seed: int = 17) -> DataFrame:
-    return sampling.sample_per_group(clean_table(spark, data_dir), [STATE], n, seed)
+    return sampling.sample_per_group(materialized_clean(spark, data_dir), [STATE], n, seed)
 
 
 def approx_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:

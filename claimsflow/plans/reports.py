@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.operators import cleaning, reports
+from claimsflow.session import shared_dir
 from claimsflow.sources.tables import raw_claims, releases
 
 
@@ -13,6 +14,19 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_claims(raw_claims(spark, data_dir))
 
 
+def materialized_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table written once to the checkpoint folder.
+
+    For queries that pass over the clean rows several times, so the scan and
+    the deduplicating shuffle run once; the reliable checkpoint also cuts the
+    lineage, so a lost executor re-reads the files instead of re-cleaning.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
+    return clean_table(spark, data_dir).checkpoint(eager=True)
+
+
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.coerce_numeric(raw_claims(spark, data_dir))
 
@@ -103,7 +117,7 @@ def top_prescribers_by_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.claims_concentration(clean_table(spark, data_dir))
+    return reports.claims_concentration(materialized_clean(spark, data_dir))
 
 
 def suppression_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +133,11 @@ def cost_per_claim_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_per_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cost_per_claim_quantiles(clean_table(spark, data_dir))
+    return reports.cost_per_claim_quantiles(materialized_clean(spark, data_dir))
 
 
 def cost_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cost_outlier_rows(clean_table(spark, data_dir))
+    return reports.cost_outlier_rows(materialized_clean(spark, data_dir))
 
 
 def top_generics_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,14 +18,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is returned unchanged; a table
+    stored as one or two row groups would otherwise be parsed by one or two
+    tasks, so it is redistributed round-robin over the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed raw rows: every source value as text, plus landing columns."""
-    return read_table(spark, data_dir, RAW_TABLE)
+    return spread_narrow(read_table(spark, data_dir, RAW_TABLE))
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per recorded HTTP fetch of a slice extract."""
-    return read_table(spark, data_dir, PAGES_TABLE)
+    return spread_narrow(read_table(spark, data_dir, PAGES_TABLE))
 
 
 def releases(spark: SparkSession, data_dir: str) -> DataFrame:
