@@ -41,24 +41,34 @@ class ExploreReport:
 
 def explore(raw: DataFrame, candidates: DataFrame, peek_rows: int = 10) -> ExploreReport:
     """Size up a source: total rows and every candidate slice in one scan,
-    plus a peek at a few rows."""
-    pairs = sorted({(r[0], r[1]) for r in
-                    candidates.select("filter_field", "filter_value").distinct().collect()},
-                   key=lambda p: (p[0] is None, p[0] or "", p[1] is None, p[1] or ""))
-    known = set(raw.columns)
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("_rows")]
-    aggs += [F.count_if(F.col(f) == F.lit(v)).cast("bigint").alias(f"c{i}")
-             for i, (f, v) in enumerate(pairs) if f in known]
-    counts = raw.agg(*aggs).first()
+    plus a peek at a few rows.
+
+    Up to ``INLINE_SLICE_LIMIT`` candidate pairs, the total and every slice
+    count are one aggregate over the source; longer candidate lists are
+    counted with the join-based sizing of ``candidate_slice_counts``.
+    """
     spark = raw.sparkSession
-    result = spark.createDataFrame(
-        [(f, v, counts[f"c{i}"] if f in known else None) for i, (f, v) in enumerate(pairs)],
-        "filter_field string, filter_value string, n_rows bigint")
+    distinct_pairs = candidates.select("filter_field", "filter_value").distinct()
+    if distinct_pairs.count() > profiling.INLINE_SLICE_LIMIT:
+        total = raw.count()
+        result = profiling.candidate_slice_counts(raw, candidates)
+    else:
+        pairs = sorted({(r[0], r[1]) for r in distinct_pairs.collect()},
+                       key=lambda p: (p[0] is None, p[0] or "", p[1] is None, p[1] or ""))
+        known = set(raw.columns)
+        aggs = [F.count(F.lit(1)).cast("bigint").alias("_rows")]
+        aggs += [F.count_if(F.col(f) == F.lit(v)).cast("bigint").alias(f"c{i}")
+                 for i, (f, v) in enumerate(pairs) if f in known]
+        counts = raw.agg(*aggs).first()
+        total = int(counts["_rows"])
+        result = spark.createDataFrame(
+            [(f, v, counts[f"c{i}"] if f in known else None) for i, (f, v) in enumerate(pairs)],
+            "filter_field string, filter_value string, n_rows bigint")
     peek = profiling.peek_sample(raw, peek_rows)
-    log.info("source rows: %s", counts["_rows"])
+    log.info("source rows: %s", total)
     log.info("peek columns: %s", raw.columns)
     _log_frame("peek", peek, peek_rows)
-    return ExploreReport(int(counts["_rows"]), peek, result)
+    return ExploreReport(total, peek, result)
 
 
 # ---------------------------------------------------------------- extract and clean
@@ -124,6 +134,7 @@ def load_validate(clean: DataFrame, out_root: str, table_name: str = "claims_cle
     spark = clean.sparkSession
     staged = f"{out_root}/staged"
     clean.write.mode("overwrite").parquet(staged)
+    clean = spark.read.schema(clean.schema).parquet(staged)
     published = files.publish_dataset(spark, staged, f"{out_root}/published")
     table = files.refresh_table(published, table_name, f"{out_root}/warehouse")
 
@@ -200,8 +211,9 @@ def national_clean(raw: DataFrame, release_table: DataFrame, out_path: str) -> D
     """Clean every landed row into one table partitioned by data year and
     cleaned generic name, replacing the previous output.
 
-    Partitions are written through a REBALANCE so AQE splits the hot generic
-    over several writers instead of one. The generic name is partitioned on
+    Partitions are written through a REBALANCE on the partition columns:
+    each folder gets few files, and AQE splits the hot generic over several
+    writers instead of one. The generic name is partitioned on
     a copy, so '' and NULL names keep their own values inside the files.
     Rows before, duplicates dropped and rows after are observed in the same
     job and must reconcile with the rows read back.
@@ -210,8 +222,9 @@ def national_clean(raw: DataFrame, release_table: DataFrame, out_path: str) -> D
     before, after = Observation("national_raw"), Observation("national_clean")
     clean = cleaning.clean_claims(raw.observe(before, F.count(F.lit(1)).alias("n")))
     dated = with_data_year(clean, release_table).observe(after, F.count(F.lit(1)).alias("n"))
+    writers = 2 * spark.sparkContext.defaultParallelism
     out = dated.withColumn("generic_partition", F.col(GENERIC)) \
-        .hint("rebalance", "data_year", "generic_partition")
+        .hint("rebalance", writers, "data_year", "generic_partition")
     out.write.mode("overwrite").partitionBy("data_year", "generic_partition").parquet(out_path)
     n_before, n_after = before.get["n"], after.get["n"]
     log.info("rows before %s, duplicates dropped %s, rows after %s",
@@ -250,7 +263,8 @@ def dashboard_refresh(clean: DataFrame, root: str) -> DataFrame:
 
 def publish_by_release(clean: DataFrame, root: str) -> None:
     """Write clean rows as a table partitioned by release_id."""
-    files.replace_partitions(clean.hint("rebalance", RELEASE), root, [RELEASE])
+    writers = 2 * clean.sparkSession.sparkContext.defaultParallelism
+    files.replace_partitions(clean.hint("rebalance", writers, RELEASE), root, [RELEASE])
 
 
 def read_published(spark: SparkSession, root: str, schema) -> DataFrame:

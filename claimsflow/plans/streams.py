@@ -25,12 +25,14 @@ def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    pipelines.use_rocksdb_state(spark)
     root = run_folder(spark, "stream-clean")
     stream = _stream(spark, data_dir, RAW_TABLE, raw_claims(spark, data_dir).schema)
     return pipelines.run_clean_dedup(stream, f"{root}/table", f"{root}/_checkpoint")
 
 
 def stream_brand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    pipelines.use_rocksdb_state(spark)
     root = run_folder(spark, "stream-brands")
     stream = _stream(spark, data_dir, RAW_TABLE, raw_claims(spark, data_dir).schema)
     return pipelines.run_brand_totals(stream, "stream_brand_totals", root, f"{root}/_checkpoint")
