@@ -4,7 +4,8 @@ A plain window per group would sort every row of a hot group in one task.
 Here a mergeable quantile sketch (``percentile_approx``) first brackets each
 wanted rank; only the rows inside the bracket (a small fraction of a large
 group) are sorted, and the exact rank is recovered by counting the rows below
-the bracket. Groups smaller than the sketch accuracy are bracketed by their
+the bracket. The per-group bracket table is checkpointed, so the function
+runs one job eagerly. Groups smaller than the sketch accuracy are bracketed by their
 minimum and maximum, so the answer is exact for every group size.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsflow.operators.joins import join_on_keys
+from claimsflow.session import ensure_checkpoint_dir
 
 DEFAULT_ACCURACY = 10_000
 
@@ -60,7 +62,11 @@ def nearest_rank(df: DataFrame, keys: Sequence[str], value: str,
             F.when(small, F.col("_max")).otherwise(F.col("_pa")[nq + i]).alias(f"_hi{i}"),
             ceil_fraction(F.col("_n"), q).alias(f"_r{i}"),
         ]
-    brackets = stats.select(*keys, "_n", *bracket_cols)
+    # The sketch's answer may depend on the order partial results merge in,
+    # so the bracket table (one row per group) is checkpointed once and every
+    # later pass reads the same bounds, even after a lost executor.
+    ensure_checkpoint_dir(df.sparkSession)
+    brackets = stats.select(*keys, "_n", *bracket_cols).checkpoint(eager=True)
 
     bounds = brackets.select(*keys, *[c for i in range(nq) for c in (f"_lo{i}", f"_hi{i}")])
     joined = join_on_keys(vals, bounds, keys)

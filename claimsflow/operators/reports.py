@@ -281,3 +281,18 @@ def top_drugs_per_type(clean: DataFrame, k: int = 3) -> DataFrame:
     return pairs.withColumn("drug_rank", F.row_number().over(order).cast("int")) \
         .where(F.col("drug_rank") <= k) \
         .select(SPECIALTY, "drug_rank", GENERIC, "total_claims")
+
+
+def brand_share_within_generic(clean: DataFrame) -> DataFrame:
+    """Each brand's percent of its generic drug's counted claims, with cost.
+
+    Shows how a drug's volume splits over the brands that sell it. The window
+    runs over pre-aggregated (generic, brand) rows, one partition per generic.
+    """
+    pairs = exclude_suppressed(clean).groupBy(GENERIC, BRAND).agg(
+        _claims_sum().alias("total_claims"), F.sum(COST).alias("_cost"))
+    per_generic = Window.partitionBy(GENERIC)
+    return pairs.select(
+        GENERIC, BRAND, "total_claims", rounded_amount(F.col("_cost")).alias("total_cost"),
+        round_ratio(F.col("total_claims"), F.sum("total_claims").over(per_generic), 2, 100)
+        .alias("pct_of_generic_claims"))

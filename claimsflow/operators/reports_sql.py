@@ -204,3 +204,9 @@ FLAG_SUPPRESSED_SQL = (
     "SELECT *, TRY_CAST(TRY_CAST(NULLIF(regexp_extract(Tot_Clms, "
     f"'{NUMBER_PATTERN}', 1), '') AS DECIMAL(38,0)) AS BIGINT) IS NULL AS is_suppressed "
     "FROM rx_prescriber_drug")
+
+BRAND_SHARE_WITHIN_GENERIC_SQL = with_clean(
+    "SELECT Gnrc_Name, Brnd_Name, total_claims, ROUND(cost, 2)::DOUBLE AS total_cost, "
+    f"{_pct('total_claims', 'SUM(total_claims) OVER (PARTITION BY Gnrc_Name)')}::DOUBLE AS pct_of_generic_claims "
+    "FROM (SELECT Gnrc_Name, Brnd_Name, SUM(Tot_Clms)::BIGINT AS total_claims, SUM(Tot_Drug_Cst) AS cost "
+    "FROM counted GROUP BY 1, 2)")

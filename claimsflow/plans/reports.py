@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.operators import cleaning, reports
-from claimsflow.session import shared_dir
+from claimsflow.session import ensure_checkpoint_dir
 from claimsflow.sources.tables import raw_claims, releases
 
 
@@ -21,9 +21,7 @@ def materialized_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     the deduplicating shuffle run once; the reliable checkpoint also cuts the
     lineage, so a lost executor re-reads the files instead of re-cleaning.
     """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_dir(spark))
+    ensure_checkpoint_dir(spark)
     return clean_table(spark, data_dir).checkpoint(eager=True)
 
 
@@ -146,3 +144,7 @@ def top_generics_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_drugs_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_drugs_per_type(clean_table(spark, data_dir))
+
+
+def brand_share_within_generic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.brand_share_within_generic(clean_table(spark, data_dir))

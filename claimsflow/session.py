@@ -56,6 +56,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point reliable checkpoints at the shared folder if the context has none."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/claimsflow/{purpose}-{uuid.uuid4().hex[:12]}"

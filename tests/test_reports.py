@@ -33,6 +33,7 @@ CASES = [
     ("top_generics_by_cost", S.TOP_GENERICS_BY_COST_SQL, True),
     ("top_drugs_per_type", S.TOP_DRUGS_PER_TYPE_SQL, False),
     ("duplicate_count", S.DUPLICATE_COUNT_SQL, False),
+    ("brand_share_within_generic", S.BRAND_SHARE_WITHIN_GENERIC_SQL, False),
 ]
 
 
