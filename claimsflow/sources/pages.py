@@ -58,8 +58,11 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_ok"),
         F.max_by(F.struct("release_id", "body"), latest).alias("pick"))
     objs = F.from_json(F.col("pick.body"), PAGE_BODY_SCHEMA)
+    # The JSON reader stops after the first complete value, so text after the
+    # array would go unnoticed; a complete body must also end with its ']'.
+    closed = F.rtrim(F.col("pick.body")).endswith("]")
     parsed = per_offset.select("extract_id", "page_offset", F.col("pick.release_id").alias("release_id"),
-                               "n_ok", objs.alias("objs"))
+                               "n_ok", F.when(closed, objs).alias("objs"))
     valid = F.col("objs").isNotNull() & ~F.exists("objs", lambda o: o.isNull())
     return parsed.withColumn("valid", valid) \
         .withColumn("n_objs", F.when(F.col("valid"), F.size("objs")).cast("bigint"))

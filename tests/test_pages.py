@@ -59,6 +59,8 @@ def fetch_log(spark):
     add(4, 0, 200, body(objs(0, 2))[:-3], 5)
     # extract 5: stopped after the first page
     add(5, 0, 200, body(objs(0, 5)), 0)
+    # extract 6: a body with text after its array
+    add(6, 0, 200, body(objs(0, 2)) + "xyz", 0)
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -71,6 +73,7 @@ def test_page_gap_report(fetch_log):
     assert (got[4]["ok"], got[4]["first_bad_offset"], got[4]["n_refetched_offsets"]) == (False, 0, 1)
     assert (got[5]["ok"], got[5]["first_bad_offset"]) == (False, 5)
     assert got[1]["first_bad_offset"] is None
+    assert (got[6]["ok"], got[6]["first_bad_offset"]) == (False, 0)
 
 
 def test_paged_scan_and_widening(fetch_log):

@@ -101,3 +101,12 @@ def test_review_sample(spark, odd):
     assert sample.distinct().count() == sample.count()
     again = sampling.sample_per_group(clean, ["Prscrbr_State_Abrvtn"], n=20, seed=5)
     assert again.exceptAll(sample).count() == 0
+
+
+def test_candidate_counts_join_path_agrees(spark, odd, monkeypatch):
+    raw = raw_claims(spark, odd)
+    cands = slice_candidates(spark, odd)
+    inline = sorted(map(tuple, profiling.candidate_slice_counts(raw, cands).collect()), key=str)
+    monkeypatch.setattr(profiling, "INLINE_SLICE_LIMIT", 0)
+    joined = sorted(map(tuple, profiling.candidate_slice_counts(raw, cands).collect()), key=str)
+    assert joined == inline
