@@ -34,13 +34,14 @@ def quarantine_rows(raw: DataFrame, measures: Sequence[str] = MEASURE_COLUMNS) -
         .where(F.size("unparseable_columns") > 0)
 
 
-def unparseable_measure_report(raw: DataFrame,
-                               measures: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
+def unparseable_measure_report(raw: DataFrame, measures: Sequence[str] = MEASURE_COLUMNS,
+                               quarantined: DataFrame | None = None) -> DataFrame:
     """Per measure: NULL, blank, unparseable, distinct unparseable and parsed counts.
 
     The four counts come from one aggregate over the source. Distinct
-    unparseable texts are counted from the (rare) unparseable values only,
-    unpivoted into (column, text) pairs.
+    unparseable texts are counted from the (rare) unparseable values only:
+    from ``quarantined`` (the output of :func:`quarantine_rows`) when given,
+    so the source is not scanned again, else from the source.
     """
     flags = unparseable_flags(raw, measures)
     cols = list(flags)
@@ -55,9 +56,16 @@ def unparseable_measure_report(raw: DataFrame,
                         F.col(f"nb{i}").alias("n_blank"), F.col(f"nu{i}").alias("n_unparseable"),
                         F.col(f"np{i}").alias("n_parsed")) for i, c in enumerate(cols)]
     counts = raw.agg(*aggs).select(F.inline(F.array(*structs)))
-    bad = raw.select(F.explode(F.array(*[
-        F.when(flags[c], F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")))
-        for c in cols])).alias("b")).where(F.col("b").isNotNull()).select("b.*")
+    if quarantined is not None:
+        bad = quarantined.select(F.explode(F.array(*[
+            F.when(F.array_contains("unparseable_columns", c),
+                   F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")))
+            for c in cols])).alias("b"))
+    else:
+        bad = raw.select(F.explode(F.array(*[
+            F.when(flags[c], F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")))
+            for c in cols])).alias("b"))
+    bad = bad.where(F.col("b").isNotNull()).select("b.*")
     distinct = bad.groupBy("column_name").agg(
         F.count_distinct("text").cast("bigint").alias("n_distinct_unparseable"))
     return counts.join(distinct, "column_name", "left").select(

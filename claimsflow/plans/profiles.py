@@ -55,8 +55,10 @@ def unparseable_measure_report(spark: SparkSession, data_dir: str,
     """The report, after writing rows with unparseable measures to a quarantine folder."""
     raw = raw_claims(spark, data_dir)
     target = quarantine_path or run_folder(spark, "quarantine")
-    quality.quarantine_rows(raw).write.mode("overwrite").parquet(target)
-    return quality.unparseable_measure_report(raw)
+    quarantine = quality.quarantine_rows(raw)
+    quarantine.write.mode("overwrite").parquet(target)
+    stored = spark.read.schema(quarantine.schema).parquet(target)
+    return quality.unparseable_measure_report(raw, quarantined=stored)
 
 
 def subset_measure_violations(spark: SparkSession, data_dir: str) -> DataFrame:
