@@ -109,3 +109,63 @@ def test_national_clean_reconciles(spark, sf0001, scratch_dir):
     assert out.count() == clean.count()
     assert out.drop("data_year").exceptAll(clean).count() == 0
     assert out.columns[-2:] == ["data_year", "is_suppressed"]
+
+
+def test_failed_or_empty_extract_writes_nothing(spark, sf001, scratch_dir):
+    import os
+    fetches = api_pages(spark, sf001)
+    report = {r["extract_id"]: r for r in page_source.page_gap_report(fetches).collect()}
+    failed = next(e for e, r in report.items() if not r["ok"])
+    target = f"{scratch_dir}/failed"
+    with pytest.raises(jobs.ExtractFailed):
+        jobs.extract_clean(fetches, failed, target)
+    assert not os.path.exists(target)
+    good = next(e for e, r in report.items() if r["ok"])
+    emptied = fetches.withColumn("filter_value", F.lit("Nothing Matches This"))
+    target = f"{scratch_dir}/empty"
+    with pytest.raises(jobs.ExtractFailed):
+        jobs.extract_clean(emptied, good, target)
+    assert not os.path.exists(target)
+
+
+def test_extract_clean_lands_and_cleans(spark, sf001, scratch_dir):
+    fetches = api_pages(spark, sf001)
+    report = {r["extract_id"]: r for r in page_source.page_gap_report(fetches).collect()}
+    good = min(e for e, r in report.items() if r["ok"])
+    out = jobs.extract_clean(fetches, good, scratch_dir)
+    field, value = report[good]["filter_field"], report[good]["filter_value"]
+    objects = page_source.json_pages_scan(fetches).where(F.col("extract_id") == good)
+    expected = cleaning.clean_claims(objects.where(F.col(field) == value))
+    assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+    snapshot = spark.read.options(header=True, multiLine=True).csv(
+        f"{scratch_dir}/raw_csv/claims_{value.lower()}_raw")
+    assert snapshot.count() == objects.where(F.col(field) == value).count()
+
+
+def test_reconcile_notices_lost_and_altered_rows(spark, sf0001):
+    clean = cleaning.clean_claims(raw_claims(spark, sf0001))
+    lost = clean.limit(clean.count() - 1)
+    assert not jobs.reconcile_row_count(lost, clean.count()).first()["matches"]
+    assert jobs.reconcile_row_count(clean, clean.count()).first()["matches"]
+    altered = clean.withColumn("Tot_Drug_Cst", F.when(
+        F.col("Prscrbr_NPI") == clean.where("NOT is_suppressed").first()["Prscrbr_NPI"],
+        F.col("Tot_Drug_Cst") + F.lit(1)).otherwise(F.col("Tot_Drug_Cst")))
+    result = {r[0]: r[3] for r in jobs.reconcile_totals(clean, altered).collect()}
+    assert result == {"total_claims": True, "total_drug_cost": False}
+
+
+def test_overlapping_pages_collapse_after_cleaning(spark, sf001):
+    fetches = api_pages(spark, sf001)
+    objects = page_source.json_pages_scan(fetches)
+    doubled = objects.unionByName(objects.where("page_offset = 0"))
+    once = cleaning.clean_claims(objects)
+    twice = cleaning.clean_claims(doubled)
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_reports_need_the_claims_column(spark):
+    from claimsflow.operators import reports
+    df = spark.createDataFrame([("a", "1")], "Brnd_Name string, Tot_Drug_Cst string")
+    clean = cleaning.clean_claims(df)
+    with pytest.raises(Exception):
+        reports.brand_breakdown(clean).collect()
