@@ -95,3 +95,12 @@ def test_object_on_two_pages_is_kept_twice(spark, fetch_log):
                              pages.F.lit(body(objs(4, 5)))).otherwise(pages.F.col("body")))
     scan = pages.paged_scan(repeat)
     assert scan.where("fields['Prscrbr_NPI'] = '1004'").count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
+def test_page_gap_report_matches_walk_sql(spark, request, folder):
+    from claimsflow.plans import pages as runners
+    from claimsflow.sources.pages_sql import PAGE_GAP_REPORT_SQL
+    from tests.helpers import assert_matches_sql
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(runners.page_gap_report(spark, data_dir), PAGE_GAP_REPORT_SQL, data_dir)
