@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimsflow.functions.parsing import parse_amount, parse_count
 from claimsflow.functions.text import normalize_name
 from claimsflow.operators.joins import join_small
-from claimsflow.schema import (AMOUNT_COLUMNS, BRAND, COUNT_COLUMNS, FIPS, GENERIC,
+from claimsflow.schema import (BRAND, COUNT_COLUMNS, FIPS, GENERIC,
                                MEASURE_COLUMNS, NPI, RELEASE, STATE, SUBSET_PAIRS)
 
 
