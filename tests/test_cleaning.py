@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from claimsflow.operators import cleaning, reports
+from claimsflow.operators import cleaning, profiling, reports
 
 COLUMNS = ["Prscrbr_NPI", "release_id", "Prscrbr_Last_Org_Name", "Prscrbr_First_Name",
            "Prscrbr_State_Abrvtn", "Prscrbr_Type", "Brnd_Name", "Gnrc_Name", "Tot_Clms",
@@ -29,6 +29,11 @@ ROWS = [
     ("1005", "r1", "Evans", "Eve", "tx", "Family", "Gamma", "Drugx", "11", "100.00", 0),
     ("1006", "r1", "Fox", "Fay", "NY", "Nurse", "Gamma", "Drugx", "NaN", "50.00", 0),
 ]
+# Two more invented rows that the 'Drugx' slice must leave out.
+OUTSIDE = [
+    ("1007", "r1", "Gray", "Gil", "FL", "Cardio", "Alpha", "DRUGX", "15", "700.00", 0),
+    ("1008", "r1", "Hill", "Hal", "FL", "Cardio", "Delta", "Drugy", "30", "300.00", 0),
+]
 
 
 @pytest.fixture()
@@ -113,3 +118,26 @@ def test_cleaning_plan_has_one_exchange_and_no_python(spark, sf001):
     plan = clean_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_slice_profiles_and_reports_on_edge_table(spark):
+    schema = ", ".join(f"{c} {'bigint' if c == 'page_offset' else 'string'}" for c in COLUMNS)
+    table = spark.createDataFrame(ROWS + OUTSIDE, schema)
+    sliced = profiling.slice_filter(table, "Gnrc_Name", "Drugx")
+    assert sliced.count() == 10
+    candidates = spark.createDataFrame(
+        [("Gnrc_Name", "Drugx"), ("Prscrbr_Type", "Family"), ("Prscrbr_State_Abrvtn", "MD")],
+        "filter_field string, filter_value string")
+    sizes = {(r[0], r[1]): r[2] for r in profiling.candidate_slice_counts(table, candidates).collect()}
+    assert sizes == {("Gnrc_Name", "Drugx"): 10, ("Prscrbr_Type", "Family"): 5,
+                     ("Prscrbr_State_Abrvtn", "MD"): 0}
+    nulls = {r[0]: (r[1], r[2]) for r in profiling.null_profile(sliced).collect()}
+    assert nulls["Prscrbr_First_Name"] == (1, 2)
+    assert nulls["Prscrbr_State_Abrvtn"] == (1, 0)
+    assert nulls["Tot_Clms"] == (0, 1)
+    clean = cleaning.clean_claims(sliced)
+    assert clean.count() == 7
+    types = [tuple(r) for r in reports.top_types_by_claims(clean).collect()]
+    assert types == [("Endo", 100, 1), ("Family", 71, 3), ("Internal", 40, 1)]
+    brands = [tuple(r) for r in reports.brand_breakdown(clean).collect()]
+    assert brands == [("BETA", 2, 120, 10500.55), ("ALPHA", 2, 80, 4000.10), ("GAMMA", 1, 11, 100.00)]
