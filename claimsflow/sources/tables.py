@@ -25,8 +25,12 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     stored as one or two row groups would otherwise be parsed by one or two
     tasks, so it is redistributed round-robin over the default parallelism.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
