@@ -18,6 +18,7 @@ from claimsflow.functions.rounding import round_ratio
 from claimsflow.operators import cleaning, profiling, reports
 from claimsflow.operators.joins import join_small
 from claimsflow.schema import GENERIC, RELEASE, SUPPRESSED
+from claimsflow.session import session_conf
 from claimsflow.sinks import files
 from claimsflow.sources import pages as page_source
 
@@ -235,7 +236,10 @@ def national_clean(raw: DataFrame, release_table: DataFrame, out_path: str) -> D
     writers = 2 * spark.sparkContext.defaultParallelism
     out = dated.withColumn("generic_partition", F.col(GENERIC)) \
         .hint("rebalance", writers, "data_year", "generic_partition")
-    out.write.mode("overwrite").partitionBy("data_year", "generic_partition").parquet(out_path)
+    # Small outputs would otherwise be coalesced into one writer that creates
+    # every folder in turn; skewed partitions are still split.
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        out.write.mode("overwrite").partitionBy("data_year", "generic_partition").parquet(out_path)
     n_before, n_after = before.get["n"], after.get["n"]
     log.info("rows before %s, duplicates dropped %s, rows after %s",
              n_before, n_before - n_after, n_after)
@@ -269,8 +273,10 @@ def dashboard_refresh(clean: DataFrame, root: str) -> DataFrame:
 
 def publish_by_release(clean: DataFrame, root: str) -> None:
     """Write clean rows as a table partitioned by release_id."""
-    writers = 2 * clean.sparkSession.sparkContext.defaultParallelism
-    files.replace_partitions(clean.hint("rebalance", writers, RELEASE), root, [RELEASE])
+    spark = clean.sparkSession
+    writers = 2 * spark.sparkContext.defaultParallelism
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        files.replace_partitions(clean.hint("rebalance", writers, RELEASE), root, [RELEASE])
 
 
 def read_published(spark: SparkSession, root: str, schema) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/claimsflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a runtime SQL setting for the duration of a block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
