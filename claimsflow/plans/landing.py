@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsflow.session import ensure_checkpoint_dir
 from claimsflow.sources import pages as page_source
 
 log = logging.getLogger(__name__)
@@ -59,45 +60,57 @@ def land_extracts(pages: DataFrame, root: str, max_pages_per_batch: int = 1_000,
                   stop_after_batches: int | None = None) -> int:
     """Land pages not yet landed under ``root``; returns the batches written.
 
-    ``stop_after_batches`` ends the run early, as an interrupted run would.
+    Extract verdicts are computed once and checkpointed; the batch plan is
+    made from page keys alone (no body is parsed for it); each batch then
+    reads only the fetches of its own extracts and offset ranges, which the
+    filters push down to the scan. ``stop_after_batches`` ends the run early,
+    as an interrupted run would.
     """
     spark = pages.sparkSession
     pages_dir, manifest_dir = _paths(root)
     page_source.log_failed_extracts(pages)
-    chosen = page_source.landable_pages(pages)
-    done = landed_pages(spark, root)
-    pending = chosen.join(done, ["extract_id", "page_offset"], "left_anti")
-    sizes = page_source.extract_info(pages).select("extract_id", "_size")
-    chunked = pending.join(sizes, "extract_id").withColumn(
-        "_chunk", F.floor(F.col("page_offset") / F.col("_size") / F.lit(max_pages_per_batch)))
+    ensure_checkpoint_dir(spark)
+    verdicts = page_source.extract_verdicts(pages).where(F.col("ok")) \
+        .select("extract_id", "last_k", "_size").checkpoint(eager=True)
+    keys = pages.where(F.col("http_status") == 200).select("extract_id", "page_offset").distinct() \
+        .join(verdicts, "extract_id") \
+        .where((F.col("page_offset") % F.col("_size") == 0)
+               & (F.col("page_offset") <= F.col("last_k") * F.col("_size")))
+    pending = keys.join(landed_pages(spark, root), ["extract_id", "page_offset"], "left_anti") \
+        .withColumn("_chunk", F.floor(F.col("page_offset") / F.col("_size")
+                                      / F.lit(max_pages_per_batch)).cast("bigint"))
     # The batch plan holds one row per chunk of pages, not per page or row.
-    plan = sorted(tuple(r) for r in chunked.groupBy("extract_id", "_chunk")
+    plan = sorted(tuple(r) for r in pending.groupBy("extract_id", "_chunk", "_size")
                   .agg(F.count(F.lit(1)).alias("n")).collect())
     batches: list[list[tuple]] = []
-    for extract_id, chunk, n in plan:
-        if batches and sum(x[2] for x in batches[-1]) + n <= max_pages_per_batch:
-            batches[-1].append((extract_id, chunk, n))
+    for extract_id, chunk, size, n in plan:
+        if batches and sum(x[3] for x in batches[-1]) + n <= max_pages_per_batch:
+            batches[-1].append((extract_id, chunk, size, n))
         else:
-            batches.append([(extract_id, chunk, n)])
+            batches.append([(extract_id, chunk, size, n)])
     written = 0
     for group in batches:
         if stop_after_batches is not None and written >= stop_after_batches:
             break
         batch = uuid.uuid4().hex
         cond = None
-        for extract_id, chunk, _ in group:
-            term = (F.col("extract_id") == extract_id) & (F.col("_chunk") == chunk)
+        for extract_id, chunk, size, _ in group:
+            first = chunk * max_pages_per_batch * size
+            term = (F.col("extract_id") == extract_id) & F.col("page_offset").between(
+                first, first + max_pages_per_batch * size - 1)
             cond = term if cond is None else cond | term
-        rows = chunked.where(cond).select(
-            "extract_id", "release_id", "page_offset",
-            F.posexplode("objs").alias("object_index", "fields"))
+        wanted = pending.where(cond).select("extract_id", "page_offset")
+        chosen = page_source.chosen_pages(pages.where(cond)) \
+            .join(wanted, ["extract_id", "page_offset"], "left_semi")
+        rows = chosen.select("extract_id", "release_id", "page_offset",
+                             F.posexplode("objs").alias("object_index", "fields"))
         rows.select("extract_id", "release_id", "page_offset",
                     F.col("object_index").cast("int"), "fields") \
             .write.mode("errorifexists").parquet(f"{pages_dir}/batch={batch}")
-        chunked.where(cond).select(F.lit(batch).alias("batch"), "extract_id", "page_offset") \
+        wanted.select(F.lit(batch).alias("batch"), "extract_id", "page_offset") \
             .write.mode("append").parquet(manifest_dir)
         written += 1
-        log.info("landed batch %s (%s pages)", batch, sum(x[2] for x in group))
+        log.info("landed batch %s (%s pages)", batch, sum(x[3] for x in group))
     return written
 
 
