@@ -96,10 +96,11 @@ def run_hourly_landings(raw_stream: DataFrame, table_name: str, root: str,
 def run_page_landing(page_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Land page responses as they arrive; returns the landed all-text rows.
 
-    Each micro-batch appends its fetches to a fetch log (rewritten whole if
-    the batch is replayed after a restart), then recomputes the extracts it
-    touched from their complete log with the paging rules, replacing those
-    extracts' landed rows and status. Extracts that currently fail land
+    Each micro-batch appends its fetches to a fetch log partitioned by
+    extract (rewritten whole if the batch is replayed after a restart), then
+    recomputes the extracts it touched from their complete log, read through
+    partition pruning, with the paging rules, replacing those extracts'
+    landed rows and status. Extracts that currently fail land
     nothing; they are listed in the status table.
     """
     log_dir, landed_dir, status_dir = f"{root}/fetch_log", f"{root}/landed", f"{root}/status"
@@ -107,10 +108,14 @@ def run_page_landing(page_stream: DataFrame, root: str, checkpoint: str) -> Data
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
-        fetches = spark.read.schema(fetch_schema).option("basePath", log_dir).parquet(log_dir)
-        touched = batch.select("extract_id").distinct()
-        fetches = fetches.join(touched, "extract_id", "left_semi")
+        batch.write.mode("overwrite").partitionBy("extract_id") \
+            .parquet(f"{log_dir}/batch_id={batch_id}")
+        # Extract ids touched by this micro-batch: at most one per extract.
+        touched = [r[0] for r in batch.select("extract_id").distinct().collect()]
+        if not touched:
+            return
+        fetches = spark.read.schema(fetch_schema).option("basePath", log_dir).parquet(log_dir) \
+            .where(F.col("extract_id").isin(touched))
         objects = page_source.paged_scan(fetches)
         files.replace_partitions(objects, landed_dir, ["extract_id"])
         status = page_source.page_gap_report(fetches).select("extract_id", "ok", "first_bad_offset")
