@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsflow.operators import cleaning, reports
-from claimsflow.session import ensure_checkpoint_dir
+from claimsflow.session import run_folder
 from claimsflow.sources.tables import raw_claims, releases
 
 
@@ -15,14 +15,17 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table written once to the checkpoint folder.
+    """The clean table written once as Parquet below the shared folder.
 
-    For queries that pass over the clean rows several times, so the scan and
-    the deduplicating shuffle run once; the reliable checkpoint also cuts the
-    lineage, so a lost executor re-reads the files instead of re-cleaning.
+    For queries that pass over the clean rows several times: the scan and the
+    deduplicating shuffle run once, later passes read only the columns they
+    use, and the written table cuts the lineage, so a lost executor re-reads
+    files instead of re-cleaning.
     """
-    ensure_checkpoint_dir(spark)
-    return clean_table(spark, data_dir).checkpoint(eager=True)
+    clean = clean_table(spark, data_dir)
+    path = run_folder(spark, "clean-table")
+    clean.write.parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
