@@ -82,3 +82,13 @@ def test_parse_count_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "Tot_Clms string")
     got = [r[0] for r in cleaning.coerce_numeric(df).collect()]
     assert got == [reference_count(t) for t in texts]
+
+
+def test_suppressed_rows_are_dropped_before_the_dedup_shuffle(spark, sf001):
+    from claimsflow.plans.reports import clean_table
+    plan = reports.top_states_by_cost(clean_table(spark, sf001)) \
+        ._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    dedup_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    filters = [i for i, line in enumerate(lines) if "Filter" in line and "Tot_Clms" in line]
+    assert filters and min(filters) > dedup_exchange
