@@ -4,8 +4,8 @@ A plain window per group would sort every row of a hot group in one task.
 Here a mergeable quantile sketch (``percentile_approx``) first brackets each
 wanted rank; only the rows inside the bracket (a small fraction of a large
 group) are sorted, and the exact rank is recovered by counting the rows below
-the bracket. The per-group bracket table is checkpointed, so the function
-runs one job eagerly. Groups smaller than the sketch accuracy are bracketed by their
+the bracket. The narrow input (keys, value, payload) and the per-group
+bracket table are checkpointed, so the function runs two jobs eagerly. Groups smaller than the sketch accuracy are bracketed by their
 minimum and maximum, so the answer is exact for every group size.
 """
 
@@ -47,7 +47,11 @@ def nearest_rank(df: DataFrame, keys: Sequence[str], value: str,
     lows = [max(0.0, float(q) - margin) for q in fracs]
     highs = [min(1.0, float(q) + margin) for q in fracs]
 
-    vals = df.select(*keys, F.col(value).alias("_v"), *payload).where(F.col("_v").isNotNull())
+    # Only the keys, the value and the payload are kept, written once as a
+    # reliable checkpoint: every later pass reads this narrow copy.
+    ensure_checkpoint_dir(df.sparkSession)
+    vals = df.select(*keys, F.col(value).alias("_v"), *payload) \
+        .where(F.col("_v").isNotNull()).checkpoint(eager=True)
 
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -65,7 +69,6 @@ def nearest_rank(df: DataFrame, keys: Sequence[str], value: str,
     # The sketch's answer may depend on the order partial results merge in,
     # so the bracket table (one row per group) is checkpointed once and every
     # later pass reads the same bounds, even after a lost executor.
-    ensure_checkpoint_dir(df.sparkSession)
     brackets = stats.select(*keys, "_n", *bracket_cols).checkpoint(eager=True)
 
     bounds = brackets.select(*keys, *[c for i in range(nq) for c in (f"_lo{i}", f"_hi{i}")])

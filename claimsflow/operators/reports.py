@@ -20,6 +20,7 @@ from claimsflow.functions.rounding import round_ratio, rounded_amount
 from claimsflow.operators.cleaning import exclude_suppressed
 from claimsflow.operators.joins import join_on_keys, join_small
 from claimsflow.operators.order_stats import nearest_rank
+from claimsflow.session import ensure_checkpoint_dir
 from claimsflow.schema import (BRAND, CLAIMS, COST, GENERIC, NPI, RELEASE, SPECIALTY, STATE,
                                SUPPRESSED)
 
@@ -168,9 +169,12 @@ def claims_concentration(clean: DataFrame, top_pcts: Sequence[int] = (1, 5, 10,
     The sum of the top n values is computed without ranking every prescriber:
     with t the n-th largest total (an exact order statistic), it is the sum of
     totals above t plus t for each remaining place. Ties at the cut therefore
-    do not change the sum.
+    do not change the sum. The per-prescriber totals are checkpointed once
+    and every pass reads them.
     """
-    per_npi = exclude_suppressed(clean).groupBy(NPI).agg(_claims_sum().alias("c"))
+    ensure_checkpoint_dir(clean.sparkSession)
+    per_npi = exclude_suppressed(clean).groupBy(NPI).agg(_claims_sum().alias("c")) \
+        .checkpoint(eager=True)
     totals = per_npi.agg(F.count(F.lit(1)).alias("n"), F.sum("c").alias("s")).first()
     n_npi, all_claims = int(totals["n"]), totals["s"]
     spark = clean.sparkSession
