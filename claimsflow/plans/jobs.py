@@ -88,7 +88,8 @@ def extract_clean(pages: DataFrame, extract_id: int, out_root: str) -> DataFrame
     under a folder named by the lower-cased slice value.
     """
     spark = pages.sparkSession
-    info = page_source.page_gap_report(pages).where(F.col("extract_id") == extract_id).collect()
+    own = pages.where(F.col("extract_id") == extract_id)
+    info = page_source.page_gap_report(own).collect()
     if not info:
         raise ExtractFailed(f"extract {extract_id} has no fetches")
     verdict = info[0]
