@@ -104,3 +104,12 @@ def test_page_gap_report_matches_walk_sql(spark, request, folder):
     from tests.helpers import assert_matches_sql
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(runners.page_gap_report(spark, data_dir), PAGE_GAP_REPORT_SQL, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
+def test_schema_drift_matches_sql(spark, request, folder):
+    from claimsflow.plans import pages as runners
+    from claimsflow.sources.pages_sql import SCHEMA_DRIFT_REPORT_SQL
+    from tests.helpers import assert_matches_sql
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(runners.schema_drift_report(spark, data_dir), SCHEMA_DRIFT_REPORT_SQL, data_dir)
