@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the page gap report.
+"""Reference SQL (DuckDB dialect) for the page-response queries.
 
 It states the paging rule literally: walk each extract's pages in order from
 offset 0, keep going while the chosen page is a complete, full array of
@@ -7,6 +7,8 @@ objects, stop after a short page (success) or at a missing or broken page
 anti-joins instead of a walk; the test-suite compares the two.
 """
 
+from claimsflow.schema import SOURCE_COLUMNS
+
 _PAGING_CTES = """
 WITH RECURSIVE
 info AS (
@@ -74,3 +76,18 @@ SELECT coalesce(s.release_id, d.release_id) AS release_id, coalesce(s.key, d.key
 FROM served s FULL OUTER JOIN declared d ON s.release_id = d.release_id AND s.key = d.key
 LEFT JOIN totals t ON t.release_id = coalesce(s.release_id, d.release_id)
 """
+
+# Every object of the kept pages of landable extracts as text columns: the
+# source columns in source order, then the one further key the pages carry.
+JSON_PAGES_SCAN_SQL = _PAGING_CTES + """,
+kept AS (
+  SELECT g.extract_id, g.release_id, g.k * g.s AS page_offset, g.body
+  FROM good g JOIN last_step l USING (extract_id)
+  WHERE l.state = 'end' AND g.k < l.n_pages),
+objects AS (
+  SELECT extract_id, release_id, page_offset, unnest(json_extract(body, '$[*]')) AS obj FROM kept)
+SELECT extract_id, release_id, page_offset, """ + ", ".join(
+    f"json_extract_string(obj, '$.{key}') AS {key}"
+    for key in SOURCE_COLUMNS + ("Prscrbr_Crdntls",)) + """
+FROM objects
+"""

@@ -113,3 +113,12 @@ def test_schema_drift_matches_sql(spark, request, folder):
     from tests.helpers import assert_matches_sql
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(runners.schema_drift_report(spark, data_dir), SCHEMA_DRIFT_REPORT_SQL, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
+def test_json_pages_scan_matches_sql(spark, request, folder):
+    from claimsflow.plans import pages as runners
+    from claimsflow.sources.pages_sql import JSON_PAGES_SCAN_SQL
+    from tests.helpers import assert_matches_sql
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(runners.json_pages_scan(spark, data_dir), JSON_PAGES_SCAN_SQL, data_dir)
