@@ -210,3 +210,10 @@ BRAND_SHARE_WITHIN_GENERIC_SQL = with_clean(
     f"{_pct('total_claims', 'SUM(total_claims) OVER (PARTITION BY Gnrc_Name)')}::DOUBLE AS pct_of_generic_claims "
     "FROM (SELECT Gnrc_Name, Brnd_Name, SUM(Tot_Clms)::BIGINT AS total_claims, SUM(Tot_Drug_Cst) AS cost "
     "FROM counted GROUP BY 1, 2)")
+
+# Landed rows and suppressed rows per release and landing hour (UTC).
+HOURLY_LANDINGS_SQL = (
+    "SELECT release_id, date_trunc('hour', landed_at) AS window_start, COUNT(*)::BIGINT AS n_rows, "
+    "(COUNT(*) FILTER (WHERE TRY_CAST(TRY_CAST(NULLIF(regexp_extract(Tot_Clms, "
+    f"'{NUMBER_PATTERN}', 1), '') AS DECIMAL(38,0)) AS BIGINT) IS NULL))::BIGINT AS n_suppressed "
+    "FROM rx_prescriber_drug GROUP BY 1, 2")

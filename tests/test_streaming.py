@@ -77,3 +77,10 @@ def test_page_landing_stream_equals_batch(spark, sf001, scratch_dir):
     failed = {r[0] for r in pipelines.failed_stream_extracts(spark, scratch_dir).collect()}
     expected_failed = {r[0] for r in page_source.failed_extracts(spark.read.parquet(*parts)).collect()}
     assert failed == expected_failed
+
+
+def test_hourly_landings_match_sql(spark, sf001):
+    from claimsflow.operators.reports_sql import HOURLY_LANDINGS_SQL
+    from claimsflow.plans import streams
+    from tests.helpers import assert_matches_sql
+    assert_matches_sql(streams.stream_hourly_landings(spark, sf001), HOURLY_LANDINGS_SQL, sf001)
