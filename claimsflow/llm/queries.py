@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsflow.llm.html_text import extract_main_text
 from claimsflow.llm.language_id import identify_languages, train_language_model
+from claimsflow.llm.pieces import load_pieces, tokenize
+from claimsflow.llm.quality_model import score_quality, train_quality_model
 from claimsflow.llm.url_filter import SiteRule, filter_urls
 from claimsflow.sources.tables import read_table
 
@@ -40,3 +44,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding restores its text.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder named by
+    the environment variable TOKENIZER_DIR.
+    """
+    model = load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents")
+    return tokenize(docs, model, F.col("doc_id")).withColumnRenamed("key", "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of being good prose, and the verdict, for every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, train_quality_model(docs), F.col("doc_id")).withColumnRenamed("key", "doc_id")
