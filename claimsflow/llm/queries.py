@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimsflow.llm.html_text import extract_main_text
 from claimsflow.llm.language_id import identify_languages, train_language_model
+from claimsflow.llm.passage_dedup import drop_repeated_bytes, drop_repeated_words
 from claimsflow.llm.pieces import load_pieces, tokenize
 from claimsflow.llm.quality_model import score_quality, train_quality_model
 from claimsflow.llm.url_filter import SiteRule, filter_urls
@@ -61,3 +62,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of being good prose, and the verdict, for every document."""
     docs = read_table(spark, data_dir, "documents")
     return score_quality(docs, train_quality_model(docs), F.col("doc_id")).withColumnRenamed("key", "doc_id")
+
+
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 20-word windows that also start earlier, as counts and a digest."""
+    left = drop_repeated_words(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur elsewhere, as counts and a digest."""
+    left = drop_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
