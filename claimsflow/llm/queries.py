@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsflow.llm.decontamination import find_leaks
 from claimsflow.llm.html_text import extract_main_text
 from claimsflow.llm.language_id import identify_languages, train_language_model
 from claimsflow.llm.passage_dedup import drop_repeated_bytes, drop_repeated_words
 from claimsflow.llm.pieces import load_pieces, tokenize
 from claimsflow.llm.quality_model import score_quality, train_quality_model
+from claimsflow.llm.shingle_join import similar_documents
 from claimsflow.llm.url_filter import SiteRule, filter_urls
+from claimsflow.llm.vector_links import link_vectors
 from claimsflow.sources.tables import read_table
 
 SITE_RULES = [SiteRule("block", "net"), SiteRule("allow", "example.net", "/en/"),
@@ -76,3 +79,19 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     left = drop_repeated_bytes(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding, at a cosine of 0.98 within its label."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are 85 % alike or more."""
+    found = similar_documents(read_table(spark, data_dir, "documents"), size=4, percent=85)
+    return found.select("key.doc_id", "n_shingles", F.col("component.doc_id").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the place."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
