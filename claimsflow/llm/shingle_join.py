@@ -24,7 +24,6 @@ from claimsflow.llm.repeats import keyed
 from claimsflow.llm.scratch import Scratch
 from claimsflow.llm.text_arrays import mixed, prefix_sums, row_of, span_hash, text_slices, utf8, word_hashes, word_spans
 
-BITMAP_WORDS = 16
 LAST = np.uint64(1 << 63)
 
 
@@ -71,15 +70,18 @@ def _set_rows(size: int, share: tuple[int, int], common: np.ndarray):
             n, row = np.diff(begins), row_of(begins, len(grams))
             total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams))))
             print_ = mixed(total[begins[1:]] - total[begins[:-1]] + n.astype(np.uint64))
-            bits = np.bincount(row * 1024 + (mixed(grams) & np.uint64(1023)).astype(np.int64), minlength=1024 * len(n))
-            bitmap = np.packbits((bits & 1).astype(bool)).reshape(len(n), -1)
+            # As many bits as n-grams, rounded up to a power of two, so that long texts stay apart.
+            width = 1 << np.maximum(9, np.ceil(np.log2(np.maximum(n, 1)))).astype(np.int64)
+            base = np.concatenate(([0], np.cumsum(width)))
+            place = base[row] + (mixed(grams) & (width[row] - 1).astype(np.uint64)).astype(np.int64)
+            bitmap = np.packbits((np.bincount(place, minlength=base[-1]) & 1).astype(bool)).tobytes()
             # A set at least this similar shares one of the first n - ceil(share * n) + 1 n-grams.
             first = np.where(n > 0, n + (-share[0] * n // share[1]) + 1, 0)
             at = np.flatnonzero(np.arange(len(grams)) - begins[row] < first[row])
             offsets = np.concatenate(([0], np.cumsum(first))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], pa.array(n), pa.array(print_.view(np.int64)),
-                 pa.array([b.tobytes() for b in bitmap], pa.binary()),
+                 pa.array([bitmap[a:b] for a, b in zip((base[:-1] // 8).tolist(), (base[1:] // 8).tolist())], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(grams[at].view(np.int64)))],
                 ["key", "n", "set_id", "bitmap", "meets"])
     return rows
@@ -125,13 +127,30 @@ def _group_tables(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterat
             yield table, np.append(starts(table), len(table))
 
 
+def _differing_bits(words: np.ndarray, offsets: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Differing bits of bitmap pairs; the longer bitmap is folded to the length of the other."""
+    out = np.zeros(len(x), np.int64)
+    width = np.diff(offsets)
+    shorter = np.minimum(width[x], width[y])
+    for size in np.unique(shorter):
+        for at in np.array_split(pairs := np.flatnonzero(shorter == size), 1 + len(pairs) * size // (1 << 20)):
+            total = np.zeros((len(at), size), np.uint64)
+            for side in (x[at], y[at]):
+                for fold in range(int((width[side].max(initial=0)) // size)):
+                    has = np.flatnonzero(width[side] > fold * size)
+                    total[has] ^= words[offsets[side[has], None] + fold * size + np.arange(size)]
+            out[at] = np.bitwise_count(total).sum(axis=1, dtype=np.int64)
+    return out
+
+
 def _candidate_rows(share: tuple[int, int]):
     """Connected sets of a group that their sizes and bitmaps allow to be similar."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, begins in _group_tables(batches, ["meet", "low", "high"]):
             ids, n = table["set_id"].to_numpy(), table["n"].to_numpy()
             block, across = table["block"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
-            bitmap = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(table), -1)
+            data, offsets = utf8(table["bitmap"].combine_chunks())
+            words, offsets = np.frombuffer(data.tobytes(), np.uint64), offsets // 8
             end = np.repeat(begins[1:], np.diff(begins))
             found_a, found_b = [], []
             at, step = np.arange(len(table)), 1
@@ -140,7 +159,7 @@ def _candidate_rows(share: tuple[int, int]):
                 small, large = np.minimum(n[at], n[other]), np.maximum(n[at], n[other])
                 near = (small * share[1] >= large * share[0]) & (~across[at] | (block[at] != block[other]))
                 x, y = at[near], other[near]
-                differ = np.bitwise_count(bitmap[x] ^ bitmap[y]).sum(axis=1, dtype=np.int64)
+                differ = _differing_bits(words, offsets, x, y)
                 # |x or y| - |x and y| <= (1 - share) / (1 + share) * (|x| + |y|)
                 near = differ * (share[1] + share[0]) <= (share[1] - share[0]) * (n[x] + n[y])
                 found_a.append(ids[x[near]])
@@ -157,7 +176,7 @@ class PrefixTree:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
-        self.order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
+        self.order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
         self.nodes: list[tuple[np.ndarray, list[int], list[int], int, int]] = []
         self.root = self._build(0, len(sets), 0)
 
@@ -228,7 +247,8 @@ def _joined_rows(size: int, share: tuple[int, int]):
     return rows
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_rows: int = 2000) -> DataFrame:
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_rows: int = 2000,
+                      block_texts: int = 500) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
 
     N-grams are ``size`` neighbouring words, split at white space, A-Z in lower
@@ -269,7 +289,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
         F.col("node").alias("set_id"), F.col("component").alias("cluster"))
     members = scratch.write(clusters.join(one.select("set_id", "key"), "set_id").join(texts.distinct(), "key"))
     order = ["cluster", "low", "high"]
-    links = (paired_blocks(members.select("cluster", "set_id", "text"), ["cluster"], "set_id", block_rows)
+    links = (paired_blocks(members.select("cluster", "set_id", "text"), ["cluster"], "set_id", block_texts)
              .repartition(*order).sortWithinPartitions(*order)
              .select(*order, "set_id", "text").mapInArrow(_joined_rows(size, share), "a bigint, b bigint"))
     linked = connected_components(links, scratch)
@@ -280,3 +300,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
     own = groups.join(smallest, "root").groupBy("key").agg(F.first("component").alias("component"))
     return (sets.select("key", F.col("n").alias("n_shingles")).join(own, "key", "left")
             .withColumn("component", F.coalesce("component", "key")))
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with the smallest key of their group; all columns stay.
+
+    Of rows that agree in id and text, one stays.
+    """
+    scratch = Scratch(docs.sparkSession, "groups")
+    found = similar_documents(docs, size, percent).groupBy("key").agg(
+        F.first("component").alias("component"), F.count("*").alias("rows"))
+    odd = scratch.write(found.where("component != key or rows > 1").select(
+        "key", (F.col("component") == F.col("key")).alias("first")))
+    rows = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    single = rows.join(odd.withColumnRenamed("key", "_key"), "_key", "left_anti")
+    repeated = rows.join(odd.where("first").select(F.col("key").alias("_key")), "_key").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(docs.columns)
