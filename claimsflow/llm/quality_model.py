@@ -183,20 +183,35 @@ def train_quality_model(docs: DataFrame, sample_rows: int = 6000) -> QualityMode
     return QualityModel(fit_logistic(x, sample["good"].to_numpy()), accuracy, share)
 
 
+def _scores(column: pa.Array, model: QualityModel) -> np.ndarray:
+    """Probability of being good; 0 for texts without a word."""
+    data, offsets = utf8(column)
+    x = features(data, offsets, text_statistics(data, offsets))
+    worded = np.diff(word_spans(data, offsets)[2]) > 0
+    return np.where(worded, 1 / (1 + np.exp(-(x @ model.weights).astype(float))), 0.0)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, key: Column, threshold: float = 0.4) -> DataFrame:
     """One row per text: ``key``, ``score`` (probability of being good) and ``kept``.
 
-    Null and blank texts carry nothing to learn from: they score 0 and are not kept.
+    Null and blank texts score 0 and are not kept. The threshold leans towards
+    keeping, as a good text lost costs more than a bad one kept.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            data, offsets = utf8(batch["text"])
-            x = features(data, offsets, text_statistics(data, offsets))
-            worded = np.diff(word_spans(data, offsets)[2]) > 0
-            value = np.where(worded, 1 / (1 + np.exp(-(x @ model.weights).astype(float))), 0.0)
+            value = _scores(batch["text"], model)
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(value), pa.array(worded & (value >= threshold))], ["key", "score", "kept"])
+                [batch["key"], pa.array(value), pa.array(value >= threshold)], ["key", "score", "kept"])
 
     rows = docs.select(key.alias("key"), "text")
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(score, f"key {kind}, score double, kept boolean")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.4) -> DataFrame:
+    """The rows that ``score_quality`` keeps, with all their columns."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield batch.filter(pa.array(_scores(batch["text"], model) >= threshold))
+
+    return docs.mapInArrow(select, docs.schema)
