@@ -54,7 +54,7 @@ def shingle_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[np.nd
 
 def _common_rows(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=8 << 20):
+        for batch in text_slices(batches, max_bytes=2 << 20):
             grams, _ = shingle_sets(batch["text"], size, np.zeros(0, np.uint64))
             gram, n = np.unique(grams, return_counts=True)
             often = n >= max(4, len(batch) // 500)
