@@ -1,4 +1,4 @@
-"""Joins on group keys and against small reference tables."""
+"""Joins on group keys."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a reference table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL (NULL is a group).
@@ -29,15 +25,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
         raise ValueError("join_on_keys needs at least one key")
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__rk{i}" for i in range(len(keys))])
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a reference table, broadcasting it only when it is small.
-
-    The reference side is counted first; above ``row_limit`` rows the join is
-    left to the planner (a shuffle join, with AQE splitting skewed partitions).
-    """
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)

@@ -30,7 +30,7 @@ def prescriber_labels(clean: DataFrame) -> DataFrame:
     """Each prescriber's most frequent specialty as stored (ties to the smaller text)."""
     counts = clean.groupBy(NPI, SPECIALTY).agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy(NPI).agg(
-        F.min_by(SPECIALTY, F.struct(-F.col("n"), F.col(SPECIALTY))).alias("label"))
+        F.min_by(SPECIALTY, F.struct(-F.col("n"), F.col(SPECIALTY).isNull(), F.col(SPECIALTY))).alias("label"))
 
 
 def drug_mix(clean: DataFrame) -> DataFrame:
@@ -139,7 +139,8 @@ def prescriber_drug_clusters(clean: DataFrame, k: int = 8, seed: int = 7) -> Dat
         .groupBy(NPI).agg(F.collect_list(GENERIC).alias("drugs"))
     counted = exclude_suppressed(clean).groupBy(NPI).agg(
         F.sum(CLAIMS).cast("bigint").alias("total_claims"))
-    vectors = CountVectorizer(inputCol="drugs", outputCol="presence", binary=True) \
+    vocabulary = clean.agg(F.count_distinct(GENERIC)).first()[0]
+    vectors = CountVectorizer(inputCol="drugs", outputCol="presence", binary=True, vocabSize=max(1, vocabulary)) \
         .fit(drugs).transform(drugs)
     vectors = Normalizer(inputCol="presence", outputCol="features").transform(vectors)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id").fit(vectors)

@@ -1,12 +1,8 @@
-"""Exact nearest-rank order statistics that stay fast on skewed groups.
+"""Exact nearest-rank order statistics.
 
-A plain window per group would sort every row of a hot group in one task.
-Here a mergeable quantile sketch (``percentile_approx``) first brackets each
-wanted rank; only the rows inside the bracket (a small fraction of a large
-group) are sorted, and the exact rank is recovered by counting the rows below
-the bracket. The narrow input (keys, value, payload) and the per-group
-bracket table are checkpointed, so the function runs two jobs eagerly. Groups smaller than the sketch accuracy are bracketed by their
-minimum and maximum, so the answer is exact for every group size.
+Rows are counted per distinct value before the shuffle, so tied rows cost
+nothing however many there are; ranks come from running counts over the
+distinct values of each group.
 """
 
 from __future__ import annotations
@@ -17,11 +13,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsflow.operators.joins import join_on_keys
-from claimsflow.session import ensure_checkpoint_dir
-
-DEFAULT_ACCURACY = 10_000
-
 
 def ceil_fraction(n: Column, q: Fraction) -> Column:
     """Exact ceil(q * n) for a fraction q and a bigint column n."""
@@ -31,69 +22,26 @@ def ceil_fraction(n: Column, q: Fraction) -> Column:
 
 def nearest_rank(df: DataFrame, keys: Sequence[str], value: str,
                  quantiles: Mapping[str, Fraction | float],
-                 payload: Sequence[str] = (),
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                 payload: Sequence[str] = ()) -> DataFrame:
     """Per group of ``keys``: ``n`` (rows with a non-NULL value) and, for each
     named quantile q, the value at ascending position ceil(q * n).
 
-    ``payload`` columns of the chosen row come back as ``<name>_<col>``.
-    NULL keys form their own group; groups with no value are left out.
+    ``payload`` columns of the chosen row come back as ``<name>_<col>``; ties in
+    the value are ordered by them. NULL keys form their own group; groups with
+    no value are left out.
     """
-    keys = list(keys)
-    names = list(quantiles)
-    fracs = [q if isinstance(q, Fraction) else Fraction(str(q)) for q in quantiles.values()]
-    nq = len(fracs)
-    margin = 3.0 / accuracy
-    lows = [max(0.0, float(q) - margin) for q in fracs]
-    highs = [min(1.0, float(q) + margin) for q in fracs]
-
-    # Only the keys, the value and the payload are kept, written once as a
-    # reliable checkpoint: every later pass reads this narrow copy.
-    ensure_checkpoint_dir(df.sparkSession)
-    vals = df.select(*keys, F.col(value).alias("_v"), *payload) \
-        .where(F.col("_v").isNotNull()).checkpoint(eager=True)
-
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_pa"))
-    small = F.col("_n") < F.lit(accuracy)
-    bracket_cols = []
-    for i, q in enumerate(fracs):
-        bracket_cols += [
-            F.when(small, F.col("_min")).otherwise(F.col("_pa")[i]).alias(f"_lo{i}"),
-            F.when(small, F.col("_max")).otherwise(F.col("_pa")[nq + i]).alias(f"_hi{i}"),
-            ceil_fraction(F.col("_n"), q).alias(f"_r{i}"),
-        ]
-    # The sketch's answer may depend on the order partial results merge in,
-    # so the bracket table (one row per group) is checkpointed once and every
-    # later pass reads the same bounds, even after a lost executor.
-    brackets = stats.select(*keys, "_n", *bracket_cols).checkpoint(eager=True)
-
-    bounds = brackets.select(*keys, *[c for i in range(nq) for c in (f"_lo{i}", f"_hi{i}")])
-    joined = join_on_keys(vals, bounds, keys)
-
-    below = joined.groupBy(*keys).agg(*[
-        F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(nq)])
-
-    cands = joined.select(*keys, "_v", *payload, F.explode(F.array(*[
-        F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
-        for i in range(nq)])).alias("_q")).where(F.col("_q").isNotNull())
-    order = Window.partitionBy(*keys, "_q").orderBy("_v", *payload)
-    ranked = cands.withColumn("_pos", F.row_number().over(order))
-
-    result = join_on_keys(brackets.select(*keys, "_n", *[f"_r{i}" for i in range(nq)]), below, keys)
-    result = result.select(*keys, "_n", *[
-        (F.col(f"_r{i}") - F.col(f"_below{i}")).alias(f"_want{i}") for i in range(nq)])
-    for i, name in enumerate(names):
-        pick = ranked.where(F.col("_q") == i).select(
-            *keys, F.col("_pos").alias(f"_want{i}"), F.col("_v").alias(name),
-            *[F.col(p).alias(f"{name}_{p}") for p in payload])
-        result = join_on_keys(result, pick, keys + [f"_want{i}"], "left")
-        result = result.withColumn(name, F.when(
-            F.col(name).isNull(),
-            F.raise_error(F.lit(f"order statistic {name} fell outside its bracket"))
-        ).otherwise(F.col(name)))
-    return result.select(*keys, F.col("_n").alias("n"),
-                         *[c for name in names for c in [name] + [f"{name}_{p}" for p in payload]])
+    keys, payload = list(keys), list(payload)
+    counted = df.select(*keys, F.col(value).alias("_v"), *payload).where(F.col("_v").isNotNull()) \
+        .groupBy(*keys, "_v", *payload).agg(F.count("*").alias("_rows"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_v", *payload).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({"_last": F.sum("_rows").over(upto), "_n": F.sum("_rows").over(group)})
+    picks = []
+    for name, q in quantiles.items():
+        rank = ceil_fraction(F.col("_n"), q if isinstance(q, Fraction) else Fraction(str(q)))
+        chosen = (rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_rows"))
+        picks.append(F.max(F.when(chosen, F.struct("_v", *payload))).alias(name))
+    result = ranked.groupBy(*keys).agg(F.max("_n").cast("bigint").alias("n"), *picks)
+    return result.select(*keys, "n", *[
+        c for name in quantiles
+        for c in (F.col(name)["_v"].alias(name), *[F.col(name)[p].alias(f"{name}_{p}") for p in payload])])

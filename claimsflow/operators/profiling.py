@@ -10,11 +10,6 @@ from pyspark.sql.types import StringType
 
 from claimsflow.schema import FLAG_MARKER
 
-# Above this many candidate slices, sizing switches from one conditional
-# count per slice to a join against the candidate table.
-INLINE_SLICE_LIMIT = 500
-
-
 def source_row_count(raw: DataFrame) -> DataFrame:
     """Every row of the unfiltered source, repeats included."""
     return raw.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
@@ -32,49 +27,34 @@ def require_field(df: DataFrame, field: str) -> None:
 
 
 def slice_filter(raw: DataFrame, field: str, value: str) -> DataFrame:
-    """Rows whose ``field`` equals ``value`` exactly (case-sensitive, untrimmed)."""
+    """Rows whose ``field`` equals ``value`` exactly as text (case-sensitive, untrimmed)."""
     require_field(raw, field)
-    return raw.where(F.col(field) == F.lit(value))
+    return raw.where(F.col(field).cast("string") == F.lit(value))
 
 
 def filtered_count(raw: DataFrame, field: str, value: str) -> DataFrame:
     """One row: the filter and the number of raw rows it keeps."""
-    require_field(raw, field)
-    return raw.agg(F.count_if(F.col(field) == F.lit(value)).cast("bigint").alias("n_rows")) \
+    return slice_filter(raw, field, value).agg(F.count("*").cast("bigint").alias("n_rows")) \
         .select(F.lit(field).alias("filter_field"), F.lit(value).alias("filter_value"), "n_rows")
 
 
 def candidate_slice_counts(raw: DataFrame, candidates: DataFrame) -> DataFrame:
     """Raw row count per distinct (filter_field, filter_value) candidate.
 
-    A field the table lacks gives NULL. The candidate list is a small
-    reference table; up to ``INLINE_SLICE_LIMIT`` pairs the source is scanned
-    once with one conditional count per pair, reading only the named
-    columns. Longer lists are matched by unpivoting those columns and joining.
+    A field the table lacks gives NULL. Values are compared as text. Only the
+    named columns are read; each row's values meet the candidates in a join, and
+    matches are counted before the shuffle.
     """
     pairs = candidates.select("filter_field", "filter_value").distinct()
-    n_pairs = pairs.count()
-    known = set(raw.columns)
-    if n_pairs <= INLINE_SLICE_LIMIT:
-        rows = sorted(pairs.collect(), key=lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or ""))
-        aggs = [F.count_if(F.col(r[0]) == F.lit(r[1])).cast("bigint").alias(f"c{i}")
-                for i, r in enumerate(rows) if r[0] in known]
-        spark = raw.sparkSession
-        if not rows:
-            return spark.createDataFrame([], "filter_field string, filter_value string, n_rows bigint")
-        counted = raw.agg(*aggs) if aggs else spark.range(1)
-        structs = [F.struct(F.lit(r[0]).cast("string").alias("filter_field"),
-                            F.lit(r[1]).cast("string").alias("filter_value"),
-                            (F.col(f"c{i}") if r[0] in known else F.lit(None)).cast("bigint")
-                            .alias("n_rows"))
-                   for i, r in enumerate(rows)]
-        return counted.select(F.inline(F.array(*structs)))
-    fields = [f for (f,) in pairs.select("filter_field").distinct().collect() if f in known]
-    stacked = raw.select(F.explode(F.array(*[
+    named = pairs.select("filter_field").distinct().where(F.col("filter_field").isin(raw.columns))
+    fields = sorted(r[0] for r in named.collect())
+    if not fields:
+        return pairs.withColumn("n_rows", F.lit(None).cast("bigint"))
+    values = raw.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("filter_field"), F.col(f).cast("string").alias("filter_value"))
-        for f in fields])).alias("p")).select("p.*")
-    counts = stacked.join(pairs, ["filter_field", "filter_value"]) \
-        .groupBy("filter_field", "filter_value").agg(F.count(F.lit(1)).alias("n"))
+        for f in fields])))
+    counts = values.join(pairs, ["filter_field", "filter_value"]) \
+        .groupBy("filter_field", "filter_value").agg(F.count("*").alias("n"))
     return pairs.join(counts, ["filter_field", "filter_value"], "left").select(
         "filter_field", "filter_value",
         F.when(F.col("filter_field").isin(fields), F.coalesce("n", F.lit(0)))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.parsing import parse_amount, parse_count
 from claimsflow.functions.text import normalize_name
-from claimsflow.operators.joins import join_small
 from claimsflow.schema import (BRAND, COUNT_COLUMNS, FIPS, GENERIC,
                                MEASURE_COLUMNS, NPI, RELEASE, STATE, SUBSET_PAIRS)
 
@@ -93,7 +92,7 @@ def state_fips_mismatch(clean: DataFrame, state_codes: DataFrame) -> DataFrame:
     combos = clean.groupBy(STATE, FIPS).agg(F.count(F.lit(1)).cast("bigint").alias("num_records"))
     ref = state_codes.select(F.col("state_abbrev").alias(STATE),
                              F.col("state_fips").alias("expected_fips"))
-    joined = join_small(combos, ref, STATE, "left")
+    joined = combos.join(ref, STATE, "left")
     same = F.col(FIPS).isNotNull() & F.col("expected_fips").isNotNull() & \
         (F.col(FIPS) == F.col("expected_fips"))
     return joined.where(~same).select(STATE, FIPS, "expected_fips", "num_records")

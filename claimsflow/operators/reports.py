@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.rounding import round_ratio, rounded_amount
 from claimsflow.operators.cleaning import exclude_suppressed
-from claimsflow.operators.joins import join_on_keys, join_small
+from claimsflow.operators.joins import join_on_keys
 from claimsflow.operators.order_stats import nearest_rank
 from claimsflow.session import ensure_checkpoint_dir
 from claimsflow.schema import (BRAND, CLAIMS, COST, GENERIC, NPI, RELEASE, SPECIALTY, STATE,
@@ -138,7 +138,7 @@ def state_type_totals(clean: DataFrame) -> DataFrame:
 def yearly_brand_trend(clean: DataFrame, releases: DataFrame) -> DataFrame:
     """Claims and cost per (data year, brand) with the change from the year before."""
     years = releases.select(RELEASE, F.col("data_year").cast("int").alias("data_year"))
-    dated = join_small(exclude_suppressed(clean), years, RELEASE, "inner")
+    dated = exclude_suppressed(clean).join(years, RELEASE)
     per_year = dated.groupBy("data_year", BRAND).agg(
         _claims_sum().alias("total_claims"),
         F.sum(COST).alias("_cost"))

@@ -62,9 +62,7 @@ def year_partition_refresh(spark: SparkSession, data_dir: str, data_year: int |
 
 
 def raw_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    sliced = profiling.slice_filter(raw_claims(spark, data_dir), DEFAULT_SLICE_FIELD,
-                                    DEFAULT_SLICE_VALUE)
-    return files.raw_csv_sink(sliced, run_folder(spark, "raw-csv"))
+    return files.raw_csv_sink(raw_claims(spark, data_dir), run_folder(spark, "raw-csv"))
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:

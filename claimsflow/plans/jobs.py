@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from claimsflow.functions.rounding import round_ratio
 from claimsflow.operators import cleaning, profiling, reports
-from claimsflow.operators.joins import join_small
 from claimsflow.schema import GENERIC, RELEASE, SUPPRESSED
 from claimsflow.session import session_conf
 from claimsflow.sinks import files
@@ -25,8 +24,9 @@ from claimsflow.sources import pages as page_source
 log = logging.getLogger(__name__)
 
 
-def _log_frame(title: str, df: DataFrame, limit: int = 100) -> list:
-    rows = df.limit(limit).collect()
+def _log_frame(title: str, df: DataFrame) -> list:
+    """Log a report whole; reports have one row per column or a fixed few."""
+    rows = df.collect()
     log.info("%s:\n%s", title, "\n".join(str(tuple(r)) for r in rows))
     return rows
 
@@ -42,34 +42,13 @@ class ExploreReport:
 
 
 def explore(raw: DataFrame, candidates: DataFrame, peek_rows: int = 10) -> ExploreReport:
-    """Size up a source: total rows and every candidate slice in one scan,
-    plus a peek at a few rows.
-
-    Up to ``INLINE_SLICE_LIMIT`` candidate pairs, the total and every slice
-    count are one aggregate over the source; longer candidate lists are
-    counted with the join-based sizing of ``candidate_slice_counts``.
-    """
-    spark = raw.sparkSession
-    distinct_pairs = candidates.select("filter_field", "filter_value").distinct()
-    if distinct_pairs.count() > profiling.INLINE_SLICE_LIMIT:
-        total = raw.count()
-        result = profiling.candidate_slice_counts(raw, candidates)
-    else:
-        pairs = sorted({(r[0], r[1]) for r in distinct_pairs.collect()},
-                       key=lambda p: (p[0] is None, p[0] or "", p[1] is None, p[1] or ""))
-        known = set(raw.columns)
-        aggs = [F.count(F.lit(1)).cast("bigint").alias("_rows")]
-        aggs += [F.count_if(F.col(f) == F.lit(v)).cast("bigint").alias(f"c{i}")
-                 for i, (f, v) in enumerate(pairs) if f in known]
-        counts = raw.agg(*aggs).first()
-        total = int(counts["_rows"])
-        result = spark.createDataFrame(
-            [(f, v, counts[f"c{i}"] if f in known else None) for i, (f, v) in enumerate(pairs)],
-            "filter_field string, filter_value string, n_rows bigint")
+    """Size up a source: total rows, every candidate slice and a peek at a few rows."""
+    total = raw.count()
+    result = profiling.candidate_slice_counts(raw, candidates)
     peek = profiling.peek_sample(raw, peek_rows)
     log.info("source rows: %s", total)
     log.info("peek columns: %s", raw.columns)
-    _log_frame("peek", peek, peek_rows)
+    _log_frame("peek", peek)
     return ExploreReport(total, peek, result)
 
 
@@ -108,7 +87,8 @@ def extract_clean(pages: DataFrame, extract_id: int, out_root: str) -> DataFrame
     sliced.write.mode("overwrite").parquet(raw_path)
     raw = spark.read.schema(sliced.schema).parquet(raw_path)
 
-    files.write_csv_snapshot(raw, f"{out_root}/raw_csv/claims_{value.lower()}_raw")
+    files.write_csv_snapshot(raw, f"{out_root}/raw_csv/claims_{files.folder_name(value)}_raw")
+    _log_frame("sample rows", profiling.peek_sample(raw, 3))
     _log_frame("shape", profiling.shape_profile(raw))
     _log_frame("nulls", profiling.null_profile(raw))
     _log_frame("suppression flags", profiling.suppression_flag_profile(raw))
@@ -214,7 +194,7 @@ def reconcile_totals(before: DataFrame, after: DataFrame) -> DataFrame:
 def with_data_year(clean: DataFrame, release_table: DataFrame) -> DataFrame:
     """Add data_year from the releases table (NULL for an unknown release)."""
     years = release_table.select(RELEASE, F.col("data_year").cast("int").alias("data_year"))
-    joined = join_small(clean, years, RELEASE, "left")
+    joined = clean.join(years, RELEASE, "left")
     cols = [c for c in clean.columns if c != SUPPRESSED]
     return joined.select(*cols, "data_year", SUPPRESSED)
 

@@ -12,10 +12,12 @@ from claimsflow.streaming import pipelines
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """The table's files as a stream (one file per micro-batch)."""
-    file_name = table_path(data_dir, name).rsplit("/", 1)[-1]
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
-        .option("pathGlobFilter", file_name).parquet(data_dir)
+    """The table's files as a stream, whether it is one file or a folder of them.
+
+    A stream needs a folder or a pattern; this pattern matches the table alone.
+    """
+    path = table_path(data_dir, name)
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:

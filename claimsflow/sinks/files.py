@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 log = logging.getLogger(__name__)
 
 # CSV settings that keep text exact: RFC 4180 quoting (quotes doubled), no
 # trimming, NULL written as \N and '' as a quoted empty string, microsecond
-# timestamps with their UTC offset, and rows that may span lines. (A value
-# that is literally \N reads back as NULL.)
+# timestamps with their UTC offset, and rows that may span lines. Text that
+# starts with a backslash gets one more, so that a literal \N stays text.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
@@ -30,12 +32,18 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode"
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
     """Write uncleaned rows as CSV with a header, replacing the folder."""
+    df = df.select(*[F.when(F.startswith(F.col(f.name), F.lit("\\")), F.concat(F.lit("\\"), F.col(f.name)))
+                     .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
+                     else F.col(f.name) for f in df.schema])
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a snapshot back with the schema it was written with."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    read = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return read.select(*[F.when(F.startswith(F.col(f.name), F.lit("\\")), F.substr(F.col(f.name), F.lit(2)))
+                         .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
+                         else F.col(f.name) for f in schema])
 
 
 def raw_csv_sink(df: DataFrame, path: str) -> DataFrame:
@@ -44,12 +52,14 @@ def raw_csv_sink(df: DataFrame, path: str) -> DataFrame:
     return read_csv_snapshot(df.sparkSession, path, df.schema)
 
 
+def folder_name(slice_value: str) -> str:
+    """The lower-cased slice value with characters unfit for a path as ``~`` and their code."""
+    return re.sub(r"[^\w .-]", lambda m: f"~{ord(m[0]):x}", slice_value.lower())
+
+
 def clean_parquet_path(root: str, slice_value: str) -> str:
     """Folder for a slice's clean data, named by the lower-cased slice value."""
-    name = slice_value.lower()
-    if "/" in name or name in ("", ".", ".."):
-        raise ValueError(f"slice value {slice_value!r} cannot name a folder")
-    return f"{root.rstrip('/')}/claims_{name}_clean"
+    return f"{root.rstrip('/')}/claims_{folder_name(slice_value)}_clean"
 
 
 def parquet_sink(df: DataFrame, root: str, slice_value: str) -> DataFrame:
@@ -86,13 +96,8 @@ def refresh_table(df: DataFrame, table_name: str, root: str) -> DataFrame:
     spark = df.sparkSession
     version = f"{root.rstrip('/')}/{table_name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
-    stored = spark.read.schema(df.schema).parquet(version)
     view_sql = f"CREATE OR REPLACE VIEW {_quoted(table_name)} AS SELECT * FROM parquet.`{version}`"
-    try:
-        spark.sql(view_sql)
-    except Exception as err:
-        log.info("catalog keeps no persistent views (%s); using a session view", err)
-        stored.createOrReplaceTempView(table_name)
+    spark.sql(view_sql)
     log.info("table %s now reads %s", table_name, version)
     return spark.table(table_name)
 

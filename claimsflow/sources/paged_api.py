@@ -11,8 +11,9 @@ Spark retries.
 
 Options: ``url``, ``filter_field``, ``filter_value``, ``page_size`` (default
 5000), ``partitions`` (default 4), ``timeout`` seconds (default 60), and
-``pages_dir``, which reads ``<offset>.json`` files instead of HTTP (a missing
-file is an empty page) for replaying recorded responses.
+``pages_dir``, which reads ``<offset>.json`` files instead of HTTP for replaying
+recorded responses. The folder must be readable on every executor. A file may be
+missing only after a short page; any other gap fails the task.
 """
 
 from __future__ import annotations
@@ -55,10 +56,17 @@ class PageFetcher:
         if not self.url and not self.pages_dir:
             raise ValueError("paged_api needs the url or pages_dir option")
 
+    def _ended_before(self, offset: int) -> bool:
+        """Is the last recorded page before ``offset`` a short one?"""
+        for earlier in range(offset - self.size, -1, -self.size):
+            if os.path.exists(os.path.join(self.pages_dir, f"{earlier}.json")):
+                return len(parse_page(self.fetch(earlier))) < self.size
+        return False
+
     def fetch(self, offset: int) -> str:
         if self.pages_dir:
             path = os.path.join(self.pages_dir, f"{offset}.json")
-            if not os.path.exists(path):
+            if not os.path.exists(path) and self._ended_before(offset):
                 return "[]"
             with open(path, encoding="utf-8") as handle:
                 return handle.read()

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.schema import SOURCE_COLUMNS
@@ -31,8 +31,22 @@ log = logging.getLogger(__name__)
 
 PAGE_BODY_SCHEMA = "array<map<string,string>>"
 
-# Most distinct object keys accepted when widening pages into columns.
-MAX_KEYS = 10_000
+# A JSON string, the colon after it if it is a key, and a bare number after that.
+STRING_AND_NUMBER = r'("(?:[^"\\]++|\\.)*+"(?:\s*+:\s*+)?+)(-?\d[\d.eE+-]*+)?+'
+# Marks where a number starts and ends; JSON text never holds this character.
+MARK = "\u0001"
+
+
+def parse_body(body: Column) -> Column:
+    """A page body as objects with text values, NULL unless it is one complete array.
+
+    Bare numbers are quoted first, so that they keep their literal text. The body
+    is read as the first of two elements, so text after its array is an error.
+    """
+    marked = F.regexp_replace(body, F.lit(STRING_AND_NUMBER), F.lit(f"$1{MARK}$2{MARK}"))
+    quoted = F.replace(F.replace(marked, F.lit(MARK * 2), F.lit("")), F.lit(MARK), F.lit('"'))
+    pair = F.from_json(F.concat(F.lit("["), quoted, F.lit(",[]]")), f"array<{PAGE_BODY_SCHEMA}>")
+    return F.when(~F.contains(body, F.lit(MARK)) & (F.size(pair) == 2), pair[0])
 
 
 def extract_info(pages: DataFrame) -> DataFrame:
@@ -57,12 +71,8 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
     per_offset = pages.where(F.col("http_status") == 200).groupBy("extract_id", "page_offset").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_ok"),
         F.max_by(F.struct("release_id", "body"), latest).alias("pick"))
-    objs = F.from_json(F.col("pick.body"), PAGE_BODY_SCHEMA)
-    # The JSON reader stops after the first complete value, so text after the
-    # array would go unnoticed; a complete body must also end with its ']'.
-    closed = F.rtrim(F.col("pick.body")).endswith("]")
     parsed = per_offset.select("extract_id", "page_offset", F.col("pick.release_id").alias("release_id"),
-                               "n_ok", F.when(closed, objs).alias("objs"))
+                               "n_ok", parse_body(F.col("pick.body")).alias("objs"))
     valid = F.col("objs").isNotNull() & ~F.exists("objs", lambda o: o.isNull())
     return parsed.withColumn("valid", valid) \
         .withColumn("n_objs", F.when(F.col("valid"), F.size("objs")).cast("bigint"))
@@ -152,17 +162,14 @@ def extra_keys(objects: DataFrame, known=SOURCE_COLUMNS) -> list[str]:
     """Keys beyond the known source columns, in order of first appearance.
 
     This is a schema step, like JSON schema inference: only the distinct key
-    names (a small vocabulary) reach the driver, and their number is checked.
+    names reach the driver.
     """
     keyed = objects.select("extract_id", "page_offset", "object_index",
                            F.posexplode(F.map_keys("fields")).alias("key_pos", "key")) \
         .where(~F.col("key").isin(list(known)))
     firsts = keyed.groupBy("key").agg(
         F.min(F.struct("extract_id", "page_offset", "object_index", "key_pos")).alias("first"))
-    rows = firsts.limit(MAX_KEYS + 1).collect()
-    if len(rows) > MAX_KEYS:
-        raise ValueError(f"more than {MAX_KEYS} distinct object keys in page bodies")
-    return [r["key"] for r in sorted(rows, key=lambda r: tuple(r["first"]))]
+    return [r["key"] for r in sorted(firsts.collect(), key=lambda r: tuple(r["first"]))]
 
 
 def widen_objects(objects: DataFrame, keys: list[str] | None = None) -> DataFrame:

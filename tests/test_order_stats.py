@@ -21,8 +21,7 @@ def test_matches_sort_with_skew_and_ties(spark):
     rows += [(None, float(v)) for v in (5, 1, 3)]
     rows += [("nulls", None), ("one", 2.5)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", {"p50": Fraction(1, 2), "p90": 0.9},
-                                           accuracy=1000).collect()}
+    got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", {"p50": Fraction(1, 2), "p90": 0.9}).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:

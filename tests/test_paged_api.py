@@ -50,3 +50,10 @@ def test_truncated_page_fails(spark):
     folder = write_pages(10, 5, {"5.json": '[{"a": "x"'})
     with pytest.raises(Exception):
         read(spark, folder).collect()
+
+
+def test_missing_page_in_the_middle_fails(spark):
+    folder = write_pages(15, 5)
+    os.remove(os.path.join(folder, "5.json"))
+    with pytest.raises(Exception):
+        read(spark, folder).collect()

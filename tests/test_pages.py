@@ -122,3 +122,17 @@ def test_json_pages_scan_matches_sql(spark, request, folder):
     from tests.helpers import assert_matches_sql
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(runners.json_pages_scan(spark, data_dir), JSON_PAGES_SCAN_SQL, data_dir)
+
+
+@pytest.mark.parametrize("text,expected", [
+    ('[{"a": 4000.10, "b": 1e2, "c": -7}]', [{"a": "4000.10", "b": "1e2", "c": "-7"}]),
+    ('[{"a": ":5 mg", "b": "x\\": 5", "c":null}]', [{"a": ":5 mg", "b": 'x": 5', "c": None}]),
+    ('[{"a": "x"}]\n\t', [{"a": "x"}]),
+    ("[]", []),
+    ('[{"a": "x"}] [9]', None),
+    ('[{"a": "x"}]junk]', None),
+    ('[{"a": "x"', None),
+])
+def test_bodies_are_parsed_exactly(spark, text, expected):
+    body_frame = spark.createDataFrame([(text,)], "body string")
+    assert body_frame.select(pages.parse_body(pages.F.col("body")).alias("o")).first()["o"] == expected

@@ -103,10 +103,10 @@ def test_review_sample(spark, odd):
     assert again.exceptAll(sample).count() == 0
 
 
-def test_candidate_counts_join_path_agrees(spark, odd, monkeypatch):
-    raw = raw_claims(spark, odd)
-    cands = slice_candidates(spark, odd)
-    inline = sorted(map(tuple, profiling.candidate_slice_counts(raw, cands).collect()), key=str)
-    monkeypatch.setattr(profiling, "INLINE_SLICE_LIMIT", 0)
-    joined = sorted(map(tuple, profiling.candidate_slice_counts(raw, cands).collect()), key=str)
-    assert joined == inline
+def test_slices_compare_values_as_text(spark):
+    raw = spark.createDataFrame([(0, "a"), (0, "b"), (10, "a")], "page_offset bigint, name string")
+    wanted = [("page_offset", "0"), ("page_offset", "00"), ("page_offset", "abc"), ("name", "a"), ("other", "a")]
+    pairs = spark.createDataFrame(wanted + wanted[:1], "filter_field string, filter_value string")
+    got = {(r[0], r[1]): r[2] for r in profiling.candidate_slice_counts(raw, pairs).collect()}
+    assert got == dict(zip(wanted, [2, 0, 0, 2, None]))
+    assert profiling.filtered_count(raw, "page_offset", "00").first()["n_rows"] == 0

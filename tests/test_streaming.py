@@ -84,3 +84,15 @@ def test_hourly_landings_match_sql(spark, sf001):
     from claimsflow.plans import streams
     from tests.helpers import assert_matches_sql
     assert_matches_sql(streams.stream_hourly_landings(spark, sf001), HOURLY_LANDINGS_SQL, sf001)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
+    from claimsflow.plans import reports as batch_reports, streams
+    for table in ("rx_prescriber_drug", "rx_api_pages"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    streamed = streams.stream_clean_dedup(spark, scratch_dir)
+    batch = batch_reports.clean_table(spark, sf0001)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).isEmpty()
+    landed = streams.stream_page_landing(spark, scratch_dir)
+    assert landed.count() == page_source.json_pages_scan(spark.read.parquet(f"{sf0001}/rx_api_pages.parquet")).count()
