@@ -16,16 +16,18 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.folder = run_folder(spark, purpose)
-        self.tables: dict[int, str] = {}
+        self.written = 0
+        self.tables: dict[int, tuple[DataFrame, str]] = {}
 
     def write(self, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{len(self.tables)}"
+        path = f"{self.folder}/{self.written}"
+        self.written += 1
         df.write.parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path)
-        self.tables[id(written)] = path
+        self.tables[id(written)] = written, path  # the reference keeps the id unique
         return written
 
     def drop(self, *written: DataFrame) -> None:
         for df in written:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.tables[id(df)])
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.tables.pop(id(df))[1])
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
