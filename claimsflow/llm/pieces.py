@@ -24,7 +24,7 @@ from claimsflow.llm.text_arrays import text_slices
 
 MARKER = "▁"
 UNITS = re.compile(r"\n| *[^ \n]+| +")
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class PieceModel(NamedTuple):
