@@ -1,12 +1,10 @@
 """Resumable landing of recorded slice extracts.
 
-Chosen pages of successful extracts are landed in batches. Each batch is one
-Spark write into its own folder; only after it commits is the batch entered
-in a manifest. A run that stops at any point therefore leaves complete,
-listed batches plus perhaps one unlisted folder, which readers ignore. The
-next run lands exactly the pages that no listed batch holds, starting from
-each extract's first page not landed, so a page is landed at most once and
-a finished landing rerun adds nothing.
+All pages not yet landed are written as one batch, in parallel, into a folder of
+its own; only after that write commits does one manifest row name the batch. A
+run that stops at any point leaves at most one unnamed folder, which readers
+ignore, so the next run lands exactly the pages that no named batch holds. A page
+is landed at most once, and a finished landing rerun adds nothing.
 """
 
 from __future__ import annotations
@@ -15,108 +13,56 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimsflow.session import ensure_checkpoint_dir
 from claimsflow.sources import pages as page_source
 
 log = logging.getLogger(__name__)
 
 LANDED_SCHEMA = ("extract_id bigint, release_id string, page_offset bigint, "
-                 "object_index int, fields map<string,string>, batch string")
-MANIFEST_SCHEMA = "batch string, extract_id bigint, page_offset bigint"
+                 "objs array<map<string,string>>")
 
 
-def _paths(root: str) -> tuple[str, str]:
-    return f"{root.rstrip('/')}/pages", f"{root.rstrip('/')}/manifest"
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def _ensure_layout(spark: SparkSession, root: str) -> None:
-    """Create the (possibly empty) pages folder and manifest of a landing root."""
-    pages_dir, manifest_dir = _paths(root)
-    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(manifest_dir)
-    spark.createDataFrame([], LANDED_SCHEMA).drop("batch").write.mode("append").parquet(
-        f"{pages_dir}/batch=__empty__")
+def landed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The pages of every committed batch under ``root``, with their objects."""
+    manifest = f"{root.rstrip('/')}/manifest"
+    # One name per landing run.
+    names = [r[0] for r in spark.read.schema("batch string").parquet(manifest).collect()] \
+        if _exists(spark, manifest) else []
+    if not names:
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return spark.read.schema(LANDED_SCHEMA).parquet(*[f"{root.rstrip('/')}/pages/{n}" for n in names])
 
 
-def landed_pages(spark: SparkSession, root: str) -> DataFrame:
-    """(extract_id, page_offset) of every page in a committed batch."""
-    _ensure_layout(spark, root)
-    _, manifest_dir = _paths(root)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_dir) \
-        .select("extract_id", "page_offset").distinct()
-
-
-def landed_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Objects of every committed batch under ``root``."""
-    pages_dir, manifest_dir = _paths(root)
-    _ensure_layout(spark, root)
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_dir).select("batch").distinct()
-    landed = spark.read.schema(LANDED_SCHEMA).option("basePath", pages_dir).parquet(pages_dir)
-    return landed.join(manifest, "batch", "left_semi")
-
-
-def land_extracts(pages: DataFrame, root: str, max_pages_per_batch: int = 1_000,
-                  stop_after_batches: int | None = None) -> int:
-    """Land pages not yet landed under ``root``; returns the batches written.
-
-    Extract verdicts are computed once and checkpointed; the batch plan is
-    made from page keys alone (no body is parsed for it); each batch then
-    reads only the fetches of its own extracts and offset ranges, which the
-    filters push down to the scan. ``stop_after_batches`` ends the run early,
-    as an interrupted run would.
-    """
+def commit_batch(spark: SparkSession, root: str, batch: str) -> None:
+    """Make a written batch visible to readers, by one manifest file."""
+    spark.createDataFrame([(batch,)], "batch string").coalesce(1) \
+        .write.mode("append").parquet(f"{root.rstrip('/')}/manifest")
+
+
+def land_extracts(pages: DataFrame, root: str) -> int:
+    """Land the pages of successful extracts not yet under ``root``; returns their number."""
     spark = pages.sparkSession
-    pages_dir, manifest_dir = _paths(root)
-    page_source.log_failed_extracts(pages)
-    ensure_checkpoint_dir(spark)
-    verdicts = page_source.extract_verdicts(pages).where(F.col("ok")) \
-        .select("extract_id", "last_k", "_size").checkpoint(eager=True)
-    keys = pages.where(F.col("http_status") == 200).select("extract_id", "page_offset").distinct() \
-        .join(verdicts, "extract_id") \
-        .where((F.col("page_offset") % F.col("_size") == 0)
-               & (F.col("page_offset") <= F.col("last_k") * F.col("_size")))
-    pending = keys.join(landed_pages(spark, root), ["extract_id", "page_offset"], "left_anti") \
-        .withColumn("_chunk", F.floor(F.col("page_offset") / F.col("_size")
-                                      / F.lit(max_pages_per_batch)).cast("bigint"))
-    # The batch plan holds one row per chunk of pages, not per page or row.
-    plan = sorted(tuple(r) for r in pending.groupBy("extract_id", "_chunk", "_size")
-                  .agg(F.count(F.lit(1)).alias("n")).collect())
-    batches: list[list[tuple]] = []
-    for extract_id, chunk, size, n in plan:
-        if batches and sum(x[3] for x in batches[-1]) + n <= max_pages_per_batch:
-            batches[-1].append((extract_id, chunk, size, n))
-        else:
-            batches.append([(extract_id, chunk, size, n)])
-    written = 0
-    for group in batches:
-        if stop_after_batches is not None and written >= stop_after_batches:
-            break
+    chosen = page_source.chosen_pages(pages)
+    page_source.log_failed_extracts(pages, chosen)
+    pending = page_source.landable_pages(pages, chosen).join(
+        landed_pages(spark, root).select("extract_id", "page_offset"),
+        ["extract_id", "page_offset"], "left_anti").select("extract_id", "release_id", "page_offset", "objs")
+    n_pages = pending.count()
+    if n_pages:
         batch = uuid.uuid4().hex
-        cond = None
-        for extract_id, chunk, size, _ in group:
-            first = chunk * max_pages_per_batch * size
-            term = (F.col("extract_id") == extract_id) & F.col("page_offset").between(
-                first, first + max_pages_per_batch * size - 1)
-            cond = term if cond is None else cond | term
-        wanted = pending.where(cond).select("extract_id", "page_offset")
-        chosen = page_source.chosen_pages(pages.where(cond)) \
-            .join(wanted, ["extract_id", "page_offset"], "left_semi")
-        rows = chosen.select("extract_id", "release_id", "page_offset",
-                             F.posexplode("objs").alias("object_index", "fields"))
-        rows.select("extract_id", "release_id", "page_offset",
-                    F.col("object_index").cast("int"), "fields") \
-            .write.mode("errorifexists").parquet(f"{pages_dir}/batch={batch}")
-        wanted.select(F.lit(batch).alias("batch"), "extract_id", "page_offset") \
-            .write.mode("append").parquet(manifest_dir)
-        written += 1
-        log.info("landed batch %s (%s pages)", batch, sum(x[3] for x in group))
-    return written
-
-
-def extract_resume(pages: DataFrame, root: str, max_pages_per_batch: int = 1_000) -> DataFrame:
+        pending.write.parquet(f"{root.rstrip('/')}/pages/{batch}")
+        commit_batch(spark, root, batch)
+        log.info("landed batch %s (%s pages)", batch, n_pages)
+    return n_pages
+
+
+def extract_resume(pages: DataFrame, root: str) -> DataFrame:
     """Land everything not yet landed, then return all landed objects as the
     all-text table of the page scan (source columns, then extra keys)."""
-    land_extracts(pages, root, max_pages_per_batch)
-    objects = landed_objects(pages.sparkSession, root).drop("batch")
-    return page_source.widen_objects(objects)
+    land_extracts(pages, root)
+    return page_source.widen_objects(page_source.page_objects(landed_pages(pages.sparkSession, root)))

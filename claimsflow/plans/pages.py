@@ -11,8 +11,9 @@ from claimsflow.sources.tables import api_pages, releases
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects of every successful extract; failed extracts are logged."""
     fetches = api_pages(spark, data_dir)
-    pages.log_failed_extracts(fetches)
-    return pages.paged_scan(fetches)
+    chosen = pages.chosen_pages(fetches)
+    pages.log_failed_extracts(fetches, chosen)
+    return pages.paged_scan(fetches, chosen)
 
 
 def json_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.schema import SOURCE_COLUMNS
+from claimsflow.session import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,21 +62,25 @@ def extract_info(pages: DataFrame) -> DataFrame:
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
-    """The chosen response per (extract, offset), parsed.
+    """The chosen response per (extract, offset), parsed once and stored.
 
     Columns: extract_id, page_offset, release_id, n_ok (status-200 fetches of
     the offset), objs (parsed objects, NULL when the body is not a complete
-    array of objects), n_objs, valid.
+    array of objects), n_objs, valid. The choice is made from keys alone, and
+    only chosen bodies are parsed. The result is written to the shared folder,
+    so that verdicts, keys and rows read the columns they need.
     """
     latest = F.struct("fetched_at", "fetch_id")
-    per_offset = pages.where(F.col("http_status") == 200).groupBy("extract_id", "page_offset").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_ok"),
-        F.max_by(F.struct("release_id", "body"), latest).alias("pick"))
-    parsed = per_offset.select("extract_id", "page_offset", F.col("pick.release_id").alias("release_id"),
-                               "n_ok", parse_body(F.col("pick.body")).alias("objs"))
+    winners = pages.where(F.col("http_status") == 200).groupBy("extract_id", "page_offset").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_ok"), F.max(latest)["fetch_id"].alias("fetch_id"))
+    parsed = pages.select("fetch_id", "release_id", "body").join(winners, "fetch_id") \
+        .select("extract_id", "page_offset", "release_id", "n_ok", parse_body(F.col("body")).alias("objs"))
     valid = F.col("objs").isNotNull() & ~F.exists("objs", lambda o: o.isNull())
-    return parsed.withColumn("valid", valid) \
+    parsed = parsed.withColumn("valid", valid) \
         .withColumn("n_objs", F.when(F.col("valid"), F.size("objs")).cast("bigint"))
+    path = run_folder(pages.sparkSession, "parsed-pages")
+    parsed.write.parquet(path)
+    return pages.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def _page_numbers(chosen: DataFrame, info: DataFrame) -> DataFrame:
@@ -119,23 +124,23 @@ def extract_verdicts(pages: DataFrame, chosen: DataFrame | None = None) -> DataF
         "ok", "first_bad_offset", "last_k")
 
 
-def page_gap_report(pages: DataFrame) -> DataFrame:
+def page_gap_report(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Per extract: fetches, failures, refetched offsets, pages and objects
     kept, whether it can be landed, and the lowest offset that spoils it."""
-    return extract_verdicts(pages).select(
+    return extract_verdicts(pages, chosen).select(
         "extract_id", "filter_field", "filter_value", "n_fetches", "n_error_fetches",
         "n_refetched_offsets", "n_pages", "n_objects", "ok", "first_bad_offset")
 
 
-def failed_extracts(pages: DataFrame) -> DataFrame:
+def failed_extracts(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Extracts that cannot be landed, with the offset that failed."""
-    return page_gap_report(pages).where(~F.col("ok")) \
+    return page_gap_report(pages, chosen).where(~F.col("ok")) \
         .select("extract_id", "filter_field", "filter_value", "first_bad_offset")
 
 
-def landable_pages(pages: DataFrame) -> DataFrame:
+def landable_pages(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Chosen pages of successful extracts up to their end, with parsed objects."""
-    chosen = chosen_pages(pages)
+    chosen = chosen if chosen is not None else chosen_pages(pages)
     verdict = extract_verdicts(pages, chosen).where(F.col("ok")).select("extract_id", "last_k", "_size")
     numbered = chosen.join(verdict, "extract_id") \
         .where(F.col("page_offset") % F.col("_size") == 0) \
@@ -144,14 +149,19 @@ def landable_pages(pages: DataFrame) -> DataFrame:
     return numbered.select("extract_id", "release_id", "page_offset", "objs")
 
 
-def paged_scan(pages: DataFrame) -> DataFrame:
+def paged_scan(pages: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """One row per object of each chosen page of each successful extract.
 
     Columns: extract_id, release_id, page_offset, object_index (0-based
     position in its page) and fields (key -> value text). An object served on
     two pages appears twice.
     """
-    return landable_pages(pages).select(
+    return page_objects(landable_pages(pages, chosen))
+
+
+def page_objects(landable: DataFrame) -> DataFrame:
+    """One row per object of the given parsed pages."""
+    return landable.select(
         "extract_id", "release_id", "page_offset",
         F.posexplode("objs").alias("object_index", "fields")) \
         .select("extract_id", "release_id", "page_offset",
@@ -201,9 +211,9 @@ def schema_drift_report(pages: DataFrame, releases: DataFrame) -> DataFrame:
             F.coalesce("n_total_objects", F.lit(0)).cast("bigint").alias("n_total_objects"))
 
 
-def log_failed_extracts(pages: DataFrame) -> list[tuple]:
+def log_failed_extracts(pages: DataFrame, chosen: DataFrame | None = None) -> list[tuple]:
     """Log (and return) failed extracts; their number is bounded by the extract count."""
-    failed = [tuple(r) for r in failed_extracts(pages).collect()]
+    failed = [tuple(r) for r in failed_extracts(pages, chosen).collect()]
     for extract_id, field, value, offset in failed:
         log.warning("extract %s (%s = %r) cannot be landed: failed at offset %s",
                     extract_id, field, value, offset)

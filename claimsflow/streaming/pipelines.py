@@ -116,9 +116,10 @@ def run_page_landing(page_stream: DataFrame, root: str, checkpoint: str) -> Data
             return
         fetches = spark.read.schema(fetch_schema).option("basePath", log_dir).parquet(log_dir) \
             .where(F.col("extract_id").isin(touched))
-        objects = page_source.paged_scan(fetches)
+        chosen = page_source.chosen_pages(fetches)
+        objects = page_source.paged_scan(fetches, chosen)
         files.replace_partitions(objects, landed_dir, ["extract_id"])
-        status = page_source.page_gap_report(fetches).select("extract_id", "ok", "first_bad_offset")
+        status = page_source.page_gap_report(fetches, chosen).select("extract_id", "ok", "first_bad_offset")
         files.replace_partitions(status, status_dir, ["extract_id"])
 
     query = page_stream.writeStream.foreachBatch(land) \

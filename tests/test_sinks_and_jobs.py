@@ -6,6 +6,7 @@ Values are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,17 +73,29 @@ def test_require_rows(spark, sf0001):
         profiling.slice_filter(raw, "Prscrbr_Zip5", "00000")
 
 
-def test_landing_resumes_to_the_same_rows(spark, sf001, scratch_dir):
+def test_landing_resumes_to_the_same_rows(spark, sf001, scratch_dir, monkeypatch):
     fetches = api_pages(spark, sf001)
-    landing.land_extracts(fetches, scratch_dir, max_pages_per_batch=2, stop_after_batches=2)
-    landing.land_extracts(fetches, scratch_dir, max_pages_per_batch=2, stop_after_batches=1)
-    resumed = landing.extract_resume(fetches, scratch_dir, max_pages_per_batch=2)
-    assert landing.land_extracts(fetches, scratch_dir, max_pages_per_batch=2) == 0
+    first = fetches.agg(F.min("extract_id")).first()[0]
+    landing.land_extracts(fetches.where(F.col("extract_id") <= first + 2), scratch_dir)
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise KeyboardInterrupt
+        stopped.setattr(landing, "commit_batch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            landing.land_extracts(fetches, scratch_dir)
+    resumed = landing.extract_resume(fetches, scratch_dir)
+    assert landing.land_extracts(fetches, scratch_dir) == 0
     once = page_source.json_pages_scan(fetches)
     assert resumed.columns == once.columns
     assert resumed.exceptAll(once).count() == 0 and once.exceptAll(resumed).count() == 0
 
 
+def test_reading_an_empty_landing_writes_nothing(spark, scratch_dir):
+    root = f"{scratch_dir}/landing"
+    assert landing.landed_pages(spark, root).count() == 0
+    assert not os.path.exists(root)
+
+
 def test_load_validate_and_release_refresh(spark, sf0001, scratch_dir):
     raw = raw_claims(spark, sf0001)
     clean = cleaning.clean_claims(raw)
@@ -112,7 +125,6 @@ def test_national_clean_reconciles(spark, sf0001, scratch_dir):
 
 
 def test_failed_or_empty_extract_writes_nothing(spark, sf001, scratch_dir):
-    import os
     fetches = api_pages(spark, sf001)
     report = {r["extract_id"]: r for r in page_source.page_gap_report(fetches).collect()}
     failed = next(e for e, r in report.items() if not r["ok"])
