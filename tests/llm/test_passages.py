@@ -9,8 +9,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from claimsflow.llm import text_arrays
 from claimsflow.llm.passage_dedup import drop_repeated_bytes, drop_repeated_words, without_repeated_bytes
 
 SCHEMA = "doc_id bigint, text string"
@@ -62,3 +64,9 @@ def test_columns_stay_and_an_empty_table_is_fine(spark):
     assert left[1].row == "k" and left[1].text.startswith("x" * 30) and left[2].text == ""
     assert without_repeated_bytes(docs.limit(0), 40).columns == docs.columns
     assert drop_repeated_words(docs.limit(0)).count() == 0
+
+
+def test_a_task_may_begin_with_empty_texts(monkeypatch):
+    monkeypatch.setattr(text_arrays, "_powers", {})
+    none = np.zeros(0, np.int64)
+    assert len(text_arrays.word_hashes(np.zeros(0, np.uint8), none, none)) == 0
