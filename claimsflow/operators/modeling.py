@@ -19,7 +19,8 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsflow.operators.cleaning import exclude_suppressed
+from claimsflow.operators.cleaning import (coerce_numeric, exclude_suppressed, flag_suppressed,
+                                           normalize_text, record_columns)
 from claimsflow.operators.joins import join_on_keys
 from claimsflow.schema import BRAND, CLAIMS, COST, GENERIC, NPI, RELEASE, SPECIALTY, SUPPRESSED
 
@@ -120,13 +121,21 @@ def estimate_claims(rows: DataFrame, ratios: DataFrame, low: float | None = 1.0,
         .withColumn("estimate_method", method)
 
 
-def suppressed_claims_estimate(clean: DataFrame) -> DataFrame:
-    """Estimate the blanked claim count of each suppressed row (1 to 10, the
-    range the source blanks), with the measure the estimate came from."""
-    suppressed = clean.where(F.col(SUPPRESSED))
-    estimated = estimate_claims(suppressed, claim_ratios(clean))
+def suppressed_claims_estimate(raw: DataFrame) -> DataFrame:
+    """Estimate the claim count of each suppressed row, with the measure it came from.
+
+    The source blanks counts from 1 to 10, so estimates of blanked counts stay in
+    that range. Counts that arrived as unparseable text may be of any size.
+    """
+    blanked = F.coalesce(F.trim(CLAIMS) == "", F.lit(True))
+    parsed = normalize_text(coerce_numeric(raw.withColumn("blanked", blanked)))
+    records = record_columns(parsed.drop("blanked"))
+    clean = flag_suppressed(parsed.groupBy(*records).agg(F.bool_or("blanked").alias("blanked")))
+    estimated = estimate_claims(clean.where(F.col(SUPPRESSED)), claim_ratios(clean), high=None)
+    estimate = F.when(F.col("blanked"), F.least("estimated_claims", F.lit(10))).otherwise(F.col("estimated_claims"))
     return estimated.select(RELEASE, NPI, BRAND, GENERIC, "Tot_30day_Fills", "Tot_Day_Suply",
-                            COST, "estimated_claims", "estimate_method")
+                            COST, F.when(F.col("estimated_claims").isNotNull(), estimate).alias("estimated_claims"),
+                            "estimate_method")
 
 
 def prescriber_drug_clusters(clean: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:

@@ -33,6 +33,15 @@ def extract_clean_job(spark: SparkSession, data_dir: str, extract_id: int | None
     return jobs.extract_clean(pages, chosen, run_folder(spark, "extract"))
 
 
+def api_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every recorded slice into one table."""
+    pages = api_pages(spark, data_dir)
+    chosen = page_source.chosen_pages(pages)
+    page_source.log_failed_extracts(pages, chosen)
+    return jobs.clean_slices(page_source.paged_scan(pages, chosen), page_source.extract_info(pages),
+                             run_folder(spark, "slices"))
+
+
 def load_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_validate(clean_table(spark, data_dir), run_folder(spark, "load"))
 

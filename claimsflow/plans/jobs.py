@@ -9,14 +9,20 @@ one row per column) are brought to the driver, to be logged.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimsflow.functions.rounding import round_ratio
 from claimsflow.operators import cleaning, profiling, reports
-from claimsflow.schema import GENERIC, RELEASE, SUPPRESSED
+from claimsflow.schema import CREDENTIALS, GENERIC, RELEASE, SUPPRESSED
 from claimsflow.session import session_conf
 from claimsflow.sinks import files
 from claimsflow.sources import pages as page_source
@@ -31,6 +37,14 @@ def _log_frame(title: str, df: DataFrame) -> list:
     return rows
 
 
+def _log_profiles(raw: DataFrame) -> None:
+    """Log three sample rows and the shape, null and suppression-flag profiles."""
+    _log_frame("sample rows", profiling.peek_sample(raw, 3))
+    _log_frame("shape", profiling.shape_profile(raw))
+    _log_frame("nulls", profiling.null_profile(raw))
+    _log_frame("suppression flags", profiling.suppression_flag_profile(raw))
+
+
 # ---------------------------------------------------------------- explore
 
 
@@ -88,10 +102,7 @@ def extract_clean(pages: DataFrame, extract_id: int, out_root: str) -> DataFrame
     raw = spark.read.schema(sliced.schema).parquet(raw_path)
 
     files.write_csv_snapshot(raw, f"{out_root}/raw_csv/claims_{files.folder_name(value)}_raw")
-    _log_frame("sample rows", profiling.peek_sample(raw, 3))
-    _log_frame("shape", profiling.shape_profile(raw))
-    _log_frame("nulls", profiling.null_profile(raw))
-    _log_frame("suppression flags", profiling.suppression_flag_profile(raw))
+    _log_profiles(raw)
 
     before, after = Observation("raw_rows"), Observation("clean_rows")
     clean = cleaning.clean_claims(raw.observe(before, F.count(F.lit(1)).alias("n"))) \
@@ -103,6 +114,39 @@ def extract_clean(pages: DataFrame, extract_id: int, out_root: str) -> DataFrame
     return written
 
 
+# ---------------------------------------------------------------- pull, land and clean many slices
+
+
+def clean_slices(objects: DataFrame, slices: DataFrame, out_root: str,
+                 table_name: str = "api_claims") -> DataFrame:
+    """Land, look over and clean the served objects of many slices as one table.
+
+    ``objects`` holds extract_id, release_id, page_offset, object_index and fields,
+    from recorded pages or from ``paged_api.pull_slices``; it is read more than once. ``slices``
+    holds extract_id, filter_field and filter_value. Slices without a matching row
+    are logged and written to ``failed_slices``. If no slice has one, the job fails
+    before any write. A record that several slices served is kept once.
+    """
+    spark = objects.sparkSession
+    asked = slices.select("extract_id", "filter_field", "filter_value")
+    matching = objects.join(asked, "extract_id") \
+        .where(F.col("fields")[F.col("filter_field")] == F.col("filter_value"))
+    if matching.isEmpty():
+        raise ExtractFailed("no slice holds a row")
+    keys = page_source.extra_keys(objects)
+    widened = page_source.widen_objects(matching, [CREDENTIALS] + [k for k in keys if k != CREDENTIALS])
+    landed = f"{out_root}/landed"
+    widened.write.mode("overwrite").parquet(landed)
+    raw = spark.read.schema(widened.schema).parquet(landed)
+
+    asked.join(raw.select("extract_id").distinct(), "extract_id", "left_anti") \
+        .write.mode("overwrite").parquet(f"{out_root}/failed_slices")
+    _log_frame("slices without rows", spark.read.parquet(f"{out_root}/failed_slices"))
+    files.write_csv_snapshot(raw, f"{out_root}/raw_csv")
+    _log_profiles(raw)
+    return files.refresh_table(cleaning.clean_claims(raw), table_name, f"{out_root}/clean")
+
+
 # ---------------------------------------------------------------- load and validate
 
 
@@ -120,8 +164,9 @@ def load_validate(clean: DataFrame, out_root: str, table_name: str = "claims_cle
     staged = f"{out_root}/staged"
     clean.write.mode("overwrite").parquet(staged)
     clean = spark.read.schema(clean.schema).parquet(staged)
-    published = files.publish_dataset(spark, staged, f"{out_root}/published")
-    table = files.refresh_table(published, table_name, f"{out_root}/warehouse")
+    version = files.new_version(table_name, f"{out_root}/published")
+    files.publish_dataset(spark, staged, version)
+    table = files.switch_table(spark, table_name, version)
 
     loaded = _check_totals(table).first()
     log.info("row_count: %s", int(loaded["row_count"]))
@@ -252,33 +297,52 @@ def dashboard_refresh(clean: DataFrame, root: str) -> DataFrame:
 # ---------------------------------------------------------------- release refresh
 
 
-def publish_by_release(clean: DataFrame, root: str) -> None:
-    """Write clean rows as a table partitioned by release_id."""
+PUBLISHED_SCHEMA = "release_id string, batch string, published_at bigint"
+
+
+def publish_by_release(clean: DataFrame, root: str, release_ids: Iterable[str] = ()) -> None:
+    """Replace the releases found in ``clean``, and those named, in the table at ``root``.
+
+    The rows go to a folder of their own. One small manifest file then points each
+    release at it, also a release that has no rows left, so readers see either the
+    previous rows or all of the new ones. Folders that no release points at any more
+    can be removed at any time.
+    """
     spark = clean.sparkSession
+    batch = uuid.uuid4().hex
+    path = f"{root}/rows/batch={batch}"
     writers = 2 * spark.sparkContext.defaultParallelism
-    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        files.replace_partitions(clean.hint("rebalance", writers, RELEASE), root, [RELEASE])
+    clean.hint("rebalance", writers, RELEASE).write.partitionBy(RELEASE).parquet(path)
+    found = spark.read.schema(clean.schema).parquet(path).select(RELEASE).distinct().collect()
+    now = time.time_ns()
+    pointers = [(i, batch, now) for i in sorted({r[0] for r in found} | set(release_ids))]
+    spark.createDataFrame(pointers, PUBLISHED_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/manifest")
 
 
-def read_published(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Read a release-partitioned clean table with its declared schema."""
-    return spark.read.schema(schema).option("basePath", root).parquet(root)
+def read_published(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The published rows of every release, with the declared schema."""
+    current = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{root}/manifest").groupBy(RELEASE) \
+        .agg(F.max_by("batch", "published_at").alias("batch"))
+    stored = StructType(schema.fields + [StructField("batch", StringType())])
+    rows = spark.read.schema(stored).option("basePath", f"{root}/rows").parquet(f"{root}/rows")
+    # One pointer per release; the condition prunes the folders that are read.
+    wanted = [(F.col("batch") == r["batch"]) & (F.col(RELEASE) == r[RELEASE]) for r in current.collect()]
+    return rows.where(reduce(or_, wanted, F.lit(False))).select(*schema.names)
 
 
 def year_partition_refresh(raw: DataFrame, release_table: DataFrame, root: str,
                            data_year: int) -> DataFrame:
     """Replace one release's rows in the published table with a fresh clean.
 
-    Only that release's partition is rewritten (dynamic partition overwrite,
-    swapped in at job commit); every other release is untouched. Running it
-    twice gives the same table. Returns the refreshed release's rows.
+    Every other release is untouched, and readers switch only after the write has
+    committed. Running it twice gives the same table. Returns the refreshed
+    release's rows, none if the release has no landed rows left.
     """
-    spark = raw.sparkSession
     ids = [r[0] for r in release_table.where(F.col("data_year") == data_year)
            .select(RELEASE).distinct().collect()]
     if not ids:
         raise ValueError(f"no release has data year {data_year}")
     fresh = cleaning.clean_claims(raw.where(F.col(RELEASE).isin(ids)))
-    publish_by_release(fresh, root)
-    table = read_published(spark, root, fresh.schema)
-    return table.where(F.col(RELEASE).isin(ids)).select(*fresh.columns)
+    publish_by_release(fresh, root, ids)
+    return read_published(raw.sparkSession, root, fresh.schema).where(F.col(RELEASE).isin(ids))

@@ -44,6 +44,9 @@ SUBSET_PAIRS = (
 COUNT_TYPE = "bigint"
 AMOUNT_TYPE = "decimal(18,2)"
 
+# A key that only some releases serve.
+CREDENTIALS = "Prscrbr_Crdntls"
+
 RELEASE = "release_id"
 NPI = "Prscrbr_NPI"
 STATE = "Prscrbr_State_Abrvtn"

@@ -85,21 +85,30 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def new_version(table_name: str, root: str) -> str:
+    """A fresh folder for the next version of a table."""
+    return f"{root.rstrip('/')}/{table_name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
+def switch_table(spark: SparkSession, table_name: str, version: str) -> DataFrame:
+    """Let the named table read the rows stored at ``version``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(table_name)} AS SELECT * FROM parquet.`{version}`")
+    log.info("table %s now reads %s", table_name, version)
+    return spark.table(table_name)
+
+
 def refresh_table(df: DataFrame, table_name: str, root: str) -> DataFrame:
     """Replace the named table with ``df``; readers never see a partial table.
 
     The rows go to a new version folder under ``root``; only when that write
-    has committed is the name switched to it (``CREATE OR REPLACE VIEW``), so
-    a failed write leaves the previous version readable. The schema may differ
-    from the previous version. Earlier versions are kept for rollback.
+    has committed is the name switched to it, so a failed write leaves the
+    previous version readable. The schema may differ from the previous version.
+    Earlier versions are kept for rollback; a version folder that the table no
+    longer reads can be removed at any time.
     """
-    spark = df.sparkSession
-    version = f"{root.rstrip('/')}/{table_name}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    version = new_version(table_name, root)
     df.write.mode("errorifexists").parquet(version)
-    view_sql = f"CREATE OR REPLACE VIEW {_quoted(table_name)} AS SELECT * FROM parquet.`{version}`"
-    spark.sql(view_sql)
-    log.info("table %s now reads %s", table_name, version)
-    return spark.table(table_name)
+    return switch_table(df.sparkSession, table_name, version)
 
 
 def replace_partitions(df: DataFrame, root: str, partition_cols: list[str]) -> None:

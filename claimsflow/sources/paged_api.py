@@ -19,12 +19,21 @@ missing only after a short page; any other gap fails the task.
 from __future__ import annotations
 
 import json
+import logging
 import os
 import urllib.parse
 import urllib.request
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from claimsflow.session import run_folder
+
+log = logging.getLogger(__name__)
+
 SCHEMA = "page_offset bigint, object_index int, fields map<string,string>"
 
 
@@ -116,3 +125,27 @@ class PagedApiDataSource(DataSource):
 def register(spark) -> None:
     """Make ``paged_api`` available to ``spark.read.format``."""
     spark.dataSource.register(PagedApiDataSource)
+
+
+def pull_slices(spark: SparkSession, slices: list[dict]) -> DataFrame:
+    """Fetch every slice once into the shared folder and return all served objects.
+
+    Each slice gives ``extract_id``, ``release_id`` and the options of the data
+    source. A slice that fails is logged and yields nothing; the others go on.
+    """
+    register(spark)
+    folder = run_folder(spark, "pulled")
+    schema = f"extract_id bigint, release_id string, {SCHEMA}"
+    pulled = []
+    for number, slice_ in enumerate(slices):
+        options = {k: v for k, v in slice_.items() if k not in ("extract_id", "release_id")}
+        rows = spark.read.format("paged_api").options(**options).load().select(
+            F.lit(slice_["extract_id"]).cast("bigint").alias("extract_id"),
+            F.lit(slice_["release_id"]).alias("release_id"), "*")
+        try:
+            rows.write.parquet(f"{folder}/{number}")
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("slice %s could not be pulled: %s", slice_["extract_id"], error)
+        else:
+            pulled.append(f"{folder}/{number}")
+    return spark.read.schema(schema).parquet(*pulled) if pulled else spark.createDataFrame([], schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimsflow.operators import cleaning, modeling
+from claimsflow.schema import SOURCE_COLUMNS
 from claimsflow.sources.tables import raw_claims
 
 
@@ -31,10 +32,19 @@ def test_claims_estimate_on_held_out_small_counts(spark, sf001):
                               F.abs(F.col("Tot_Clms") - F.lit(20)).alias("b"))
     model_mae, baseline_mae = errors.agg(F.avg("e"), F.avg("b")).first()
     assert model_mae < baseline_mae
-    out = modeling.suppressed_claims_estimate(clean)
+    out = modeling.suppressed_claims_estimate(raw_claims(spark, sf001))
     assert out.count() == clean.where("is_suppressed").count()
-    bounds = out.agg(F.min("estimated_claims"), F.max("estimated_claims")).first()
-    assert bounds[0] >= 1 and bounds[1] <= 10
+    assert out.agg(F.min("estimated_claims")).first()[0] >= 1
+
+
+def test_only_blanked_counts_are_taken_for_small(spark):
+    columns = list(SOURCE_COLUMNS)
+    row = lambda npi, claims, fills: tuple({"Prscrbr_NPI": npi, "Gnrc_Name": "A", "Tot_Clms": claims,
+                                            "Tot_30day_Fills": fills}.get(c) for c in columns)
+    raw = spark.createDataFrame([row("1", "20", "20.0"), row("2", "1.234,0", "1200.0"), row("3", "", "12.0"),
+                                 row("4", None, "3.0")], ", ".join(f"{c} string" for c in columns))
+    out = modeling.suppressed_claims_estimate(raw.withColumn("release_id", F.lit("r")))
+    assert {r["Prscrbr_NPI"]: r["estimated_claims"] for r in out.collect()} == {"2": 1200, "3": 10, "4": 3}
 
 
 def test_clusters_are_more_cohesive_than_chance(spark, sf001):

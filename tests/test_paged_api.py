@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from claimsflow.sources.paged_api import register
+from claimsflow.sources.paged_api import pull_slices, register
 
 
 def write_pages(rows: int, size: int, extra: dict | None = None) -> str:
@@ -57,3 +57,11 @@ def test_missing_page_in_the_middle_fails(spark):
     os.remove(os.path.join(folder, "5.json"))
     with pytest.raises(Exception):
         read(spark, folder).collect()
+
+
+def test_a_failed_slice_leaves_the_others(spark):
+    slices = [{"extract_id": 1, "release_id": "a", "pages_dir": write_pages(7, 5), "page_size": 5},
+              {"extract_id": 2, "release_id": "a", "pages_dir": write_pages(10, 5, {"5.json": "[{"}), "page_size": 5}]
+    got = pull_slices(spark, slices)
+    assert [tuple(r) for r in got.groupBy("extract_id", "release_id").count().collect()] == [(1, "a", 7)]
+    assert pull_slices(spark, slices[1:]).count() == 0

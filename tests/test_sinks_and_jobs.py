@@ -115,6 +115,40 @@ def test_load_validate_and_release_refresh(spark, sf0001, scratch_dir):
     assert refreshed == clean.where(F.col("release_id").isin(ids)).count()
 
 
+def test_release_refresh_follows_changed_and_emptied_releases(spark, sf0001, scratch_dir):
+    raw, rel = raw_claims(spark, sf0001), releases(spark, sf0001)
+    clean = cleaning.clean_claims(raw)
+    jobs.publish_by_release(clean, scratch_dir)
+    year, release = rel.orderBy(F.desc("data_year")).select("data_year", "release_id").first()
+    fewer = raw.where((F.col("release_id") != release) | (F.col("Tot_Clms") == ""))
+    wanted = cleaning.clean_claims(fewer)
+    jobs.year_partition_refresh(fewer, rel, scratch_dir, year)
+    now = jobs.read_published(spark, scratch_dir, clean.schema)
+    assert now.exceptAll(wanted).count() == 0 and now.count() == wanted.count() < clean.count()
+    assert jobs.year_partition_refresh(raw.where(F.col("release_id") != release), rel, scratch_dir, year).count() == 0
+    left = jobs.read_published(spark, scratch_dir, clean.schema)
+    assert left.count() == clean.where(F.col("release_id") != release).count()
+
+
+def test_slices_clean_into_one_table(spark, sf001, scratch_dir):
+    fetches = api_pages(spark, sf001)
+    slices = page_source.extract_info(fetches)
+    objects = page_source.paged_scan(fetches)
+    out = jobs.clean_slices(objects.unionByName(objects), slices, scratch_dir)
+    rows = page_source.json_pages_scan(fetches).join(slices, "extract_id")
+    matching = None
+    for field in [r[0] for r in slices.select("filter_field").distinct().collect()]:
+        part = rows.where((F.col("filter_field") == field) & (F.col(field) == F.col("filter_value")))
+        matching = part if matching is None else matching.unionByName(part)
+    wanted = cleaning.clean_claims(matching.select(
+        *[c for c in out.columns if c != "is_suppressed"]))
+    assert out.columns[-2:] == ["Prscrbr_Crdntls", "is_suppressed"]
+    assert out.exceptAll(wanted).count() == 0 and out.count() == wanted.count() > 0
+    with pytest.raises(jobs.ExtractFailed):
+        jobs.clean_slices(objects.limit(0), slices, f"{scratch_dir}/none")
+    assert not os.path.exists(f"{scratch_dir}/none")
+
+
 def test_national_clean_reconciles(spark, sf0001, scratch_dir):
     raw = raw_claims(spark, sf0001)
     out = jobs.national_clean(raw, releases(spark, sf0001), f"{scratch_dir}/national")
