@@ -44,8 +44,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     the smallest label among a node's neighbours and then the label of that
     label, so long chains shrink fast. Rounds are written to the shared folder.
     """
-    edges = scratch.write(edges.where("a != b").select("a", "b").union(edges.where("a != b").select("b", "a"))
-                          .distinct())
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = scratch.write(edges.where("a != b").select(F.inline(both)).distinct())
     labels = scratch.write(edges.groupBy("a").agg(F.min("b").alias("b"))
                            .select(F.col("a").alias("node"), F.least("a", "b").alias("component")))
     while True:

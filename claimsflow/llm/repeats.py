@@ -208,7 +208,7 @@ def repeated_ranges(docs: DataFrame, units: Units, find: Callable, keep_first: b
               .agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("content").alias("text")))
     merged = scratch.write(merged)
     large = merged.groupBy("anchor").count().where(F.col("count") > largest_group).select("anchor")
-    places = segments.select("key", "anchor", "start", "n", "digest")
+    places = scratch.write(segments.select("key", "anchor", "start", "n", "digest"))
     runs = "array<struct<low:int,high:int>>"
     first = merged.schema["first"].dataType.simpleString()
     if large.isEmpty():
@@ -217,8 +217,10 @@ def repeated_ranges(docs: DataFrame, units: Units, find: Callable, keep_first: b
         large = scratch.write(large)
         single = segments.withColumnRenamed("content", "text").join(large, "anchor").select("key", "start", "text") \
             .mapInArrow(_single_windows(units), f"key {key}, anchor bigint, start bigint, n int, digest bigint")
-        places = scratch.write(places.join(large, "anchor", "left_anti").unionByName(single))
+        single = scratch.write(single)
+        places = places.join(large, "anchor", "left_anti").unionByName(single)
         normal = merged.join(large, "anchor", "left_anti")
+    scratch.drop(segments)
     verdicts = (normal.repartition("anchor").sortWithinPartitions("anchor", "first")
                 .mapInArrow(_compared(find, units),
                             f"anchor bigint, digest bigint, first {first}, copies bigint, runs {runs}"))
@@ -226,6 +228,8 @@ def repeated_ranges(docs: DataFrame, units: Units, find: Callable, keep_first: b
         verdicts = verdicts.unionByName(
             single.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
             .withColumn("runs", F.expr(f"cast(array() as {runs})")))
+    verdicts = scratch.write(verdicts)
+    scratch.drop(merged)
     whole = F.array(F.struct(F.lit(0).alias("low"), F.col("n").alias("high")))
     others = (place != F.col("first")) if keep_first else F.col("copies") > 1
     return (places.join(verdicts, ["anchor", "digest"])

@@ -10,7 +10,9 @@ from claimsflow.session import run_folder
 class Scratch:
     """Writes steps of a job as Parquet, so that lost executors cost no earlier step.
 
-    ``drop`` removes a table that this object wrote and that nothing reads any more.
+    ``drop`` removes tables that this object wrote and that nothing reads any more.
+    Shuffle files of finished steps go with them: Spark deletes those only once the
+    driver collects its garbage, which an idle driver may never do by itself.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -31,3 +33,4 @@ class Scratch:
         for df in written:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.tables.pop(id(df))[1])
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self.spark._jvm.System.gc()

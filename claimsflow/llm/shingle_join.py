@@ -268,6 +268,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
     common = np.sort(seen.where(F.col("n") >= least).select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
     sets = scratch.write(texts.mapInArrow(
         _set_rows(size, share, common), f"key {key}, n bigint, set_id bigint, bitmap binary, meets array<bigint>"))
+    sizes = scratch.write(sets.select("key", "n", "set_id"))
     meets = sets.select(F.explode("meets").alias("meet"), "set_id")
     shared = (meets.groupBy("meet").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
               .where("least != most").select("meet"))
@@ -279,26 +280,30 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
     one = sets.where("n > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("n").alias("n"),
                                                     F.first("bitmap").alias("bitmap"))
     one = scratch.write(one.join(met.select("set_id").distinct(), "set_id"))
+    scratch.drop(sets)
     tasks = paired_blocks(met.join(once, "meet").join(one.select("set_id", "n", "bitmap"), "set_id"),
                           ["meet"], "set_id", block_rows)
     order = ["meet", "low", "high"]
     candidates = scratch.write(tasks.repartition(*order).sortWithinPartitions(*order)
                                .select(*order, "block", "set_id", "n", "bitmap")
                                .mapInArrow(_candidate_rows(share), "a bigint, b bigint"))
+    scratch.drop(met)
     clusters = connected_components(candidates, scratch).select(
         F.col("node").alias("set_id"), F.col("component").alias("cluster"))
     members = scratch.write(clusters.join(one.select("set_id", "key"), "set_id").join(texts.distinct(), "key"))
+    scratch.drop(candidates, one)
     order = ["cluster", "low", "high"]
     links = (paired_blocks(members.select("cluster", "set_id", "text"), ["cluster"], "set_id", block_texts)
              .repartition(*order).sortWithinPartitions(*order)
              .select(*order, "set_id", "text").mapInArrow(_joined_rows(size, share), "a bigint, b bigint"))
     linked = connected_components(links, scratch)
-    groups = (sets.where("n > 0").select("key", "set_id")
+    scratch.drop(members)
+    groups = (sizes.where("n > 0").select("key", "set_id")
               .join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
               .select("key", "set_id", F.coalesce("component", "set_id").alias("root")))
     smallest = groups.groupBy("root").agg(F.min("key").alias("component"))
     own = groups.join(smallest, "root").groupBy("key").agg(F.first("component").alias("component"))
-    return (sets.select("key", F.col("n").alias("n_shingles")).join(own, "key", "left")
+    return (sizes.select("key", F.col("n").alias("n_shingles")).join(own, "key", "left")
             .withColumn("component", F.coalesce("component", "key")))
 
 
