@@ -198,11 +198,13 @@ def repeated_ranges(docs: DataFrame, units: Units, find: Callable, keep_first: b
     anchors = scratch.write(docs.mapInArrow(_anchor_rows(units), f"key {key}, anchor bigint, places int"))
     shared = anchors.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
     wanted = anchors.join(shared, "anchor").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = scratch.write(wanted)
+    scratch.drop(anchors)
     segments = scratch.write(
         docs.join(wanted, "key")
         .mapInArrow(_segment_rows(units), f"key {key}, anchor bigint, start bigint, n int, content binary")
         .withColumn("digest", F.xxhash64("content")))
-    scratch.drop(anchors)
+    scratch.drop(wanted)
     place = F.struct("key", "start")
     merged = (segments.groupBy("anchor", "digest")
               .agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.first("content").alias("text")))

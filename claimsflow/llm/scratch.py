@@ -12,7 +12,8 @@ class Scratch:
 
     ``drop`` removes tables that this object wrote and that nothing reads any more.
     Shuffle files of finished steps go with them: Spark deletes those only once the
-    driver collects its garbage, which an idle driver may never do by itself.
+    driver collects its garbage, which an idle driver may never do by itself. Without
+    a table, only the shuffle files go.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):

@@ -272,6 +272,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
     meets = sets.select(F.explode("meets").alias("meet"), "set_id")
     shared = (meets.groupBy("meet").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
               .where("least != most").select("meet"))
+    # Written by itself, so that its shuffle is gone before the join makes one of the same size.
+    shared = scratch.write(shared)
+    scratch.drop()
     met = scratch.write(meets.join(shared, "meet").distinct())
     # Many n-grams are shared by the very same sets; one of them is enough.
     once = (met.groupBy("meet").agg(F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"),
