@@ -4,6 +4,7 @@ Several rough rules each call a text good, bad, or pass. Expectation-maximisatio
 over how often they agree estimates how accurate each rule is, which gives every
 combination of votes a probability of being good. A linear scorer over hashed
 character patterns then learns from these probabilities and judges each text.
+These see only the shape of a text, so insults and threats have a verdict of their own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsflow.llm.abusive_words import abusive
 from claimsflow.llm.text_arrays import mixed, row_of, text_slices, utf8, word_hashes, word_spans
 
 BUCKETS = 1 << 10
@@ -192,26 +194,28 @@ def _scores(column: pa.Array, model: QualityModel) -> np.ndarray:
 
 
 def score_quality(docs: DataFrame, model: QualityModel, key: Column, threshold: float = 0.4) -> DataFrame:
-    """One row per text: ``key``, ``score`` (probability of being good) and ``kept``.
+    """One row per text: ``key``, ``score`` (probability of being good), ``kept`` and ``toxic``.
 
-    Null and blank texts score 0 and are not kept. The threshold leans towards
+    ``toxic`` marks insults and threats; it does not change the other two. Null and blank texts score 0 and are not kept. The threshold leans towards
     keeping, as a good text lost costs more than a bad one kept.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             value = _scores(batch["text"], model)
             yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(value), pa.array(value >= threshold)], ["key", "score", "kept"])
+                [batch["key"], pa.array(value), pa.array(value >= threshold), pa.array(abusive(*utf8(batch["text"])))],
+                ["key", "score", "kept", "toxic"])
 
     rows = docs.select(key.alias("key"), "text")
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(score, f"key {kind}, score double, kept boolean")
+    return rows.mapInArrow(score, f"key {kind}, score double, kept boolean, toxic boolean")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.4) -> DataFrame:
-    """The rows that ``score_quality`` keeps, with all their columns."""
+    """The rows that ``score_quality`` keeps and does not call toxic, with all their columns."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield batch.filter(pa.array(_scores(batch["text"], model) >= threshold))
+            fine = (_scores(batch["text"], model) >= threshold) & ~abusive(*utf8(batch["text"]))
+            yield batch.filter(pa.array(fine))
 
     return docs.mapInArrow(select, docs.schema)

@@ -62,7 +62,7 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = No
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of being good prose, and the verdict, for every document."""
+    """Probability of being good prose, the verdict, and whether it is toxic, for every document."""
     docs = read_table(spark, data_dir, "documents")
     return score_quality(docs, train_quality_model(docs), F.col("doc_id")).withColumnRenamed("key", "doc_id")
 

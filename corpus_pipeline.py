@@ -23,7 +23,7 @@ from claimsflow.sources.tables import read_table
 
 
 def good_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects, and those that insult or threaten."""
     return keep_good(docs, train_quality_model(docs))
 
 

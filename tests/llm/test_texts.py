@@ -13,6 +13,7 @@ from claimsflow.llm import queries
 from claimsflow.llm.decontamination import drop_leaks, find_leaks
 from claimsflow.llm.html_text import main_text
 from claimsflow.llm.pieces import decode_texts, encode_texts, load_pieces
+from claimsflow.llm.quality_model import BUCKETS, RULES, QualityModel, keep_good, score_quality
 from claimsflow.llm.url_filter import GlobAutomaton, SiteRule, filter_urls
 
 
@@ -72,6 +73,20 @@ def test_quality_agrees_with_labels(spark, sf001):
     assert right >= 0.95 * found.count() > 0
 
 
+def test_insults_and_threats_are_toxic_and_dropped(spark):
+    # The insults and threats are made up for the test.
+    calm = "The committee met on Monday and agreed on the budget for the new bridge. "
+    texts = {"You are a pathetic idiot.": True, "So eine Frechheit, du ARSCHLÖCHER!": True, "“Moron”—he wrote": True,
+             "One day I will kill\nyou": True, calm: False, calm * 30 + "Someone shouted idiot.": False,
+             "Take out the trash on Friday.": False, "The idiotproof kill switch; you know": False, "": False}
+    docs = spark.createDataFrame([*enumerate(texts), (len(texts), None)], "doc_id int, text string").coalesce(1)
+    even = QualityModel(np.zeros(BUCKETS + len(RULES) + 1), np.ones(len(RULES)), 1.0)
+    found = {r.key: r for r in score_quality(docs, even, F.col("doc_id")).collect()}
+    assert [found[i].toxic for i in range(len(found))] == [*texts.values(), False]
+    assert all(found[i].kept for i in range(len(texts) - 1))
+    assert [r.doc_id for r in keep_good(docs, even).collect()] == [4, 5, 6, 7]
+
+
 def test_benchmark_items_are_found(spark):
     item = " ".join(f"word{i}" for i in range(30))
     docs = [(1, f"before {item} after"), (2, item.upper().replace("WORD0 ", "X ")), (3, " ".join(reversed(item.split()))),
