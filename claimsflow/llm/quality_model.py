@@ -132,23 +132,38 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray,
     return chance, posterior, float(share)
 
 
-def fit_logistic(x: np.ndarray, target: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> np.ndarray:
-    """Weights of a logistic model for probabilities, by accelerated gradient descent."""
+def fit_logistic(x: np.ndarray, target: np.ndarray, copies: np.ndarray, penalty: float = 1e-3,
+                 steps: int = 400) -> np.ndarray:
+    """Weights of a logistic model for probabilities, by accelerated gradient descent.
+
+    Each row counts as often as ``copies`` says.
+    """
     weights = ahead = np.zeros(x.shape[1], x.dtype)
-    target = target.astype(x.dtype)
-    rate = x.dtype.type(4 / (np.einsum("ij,ij->i", x, x).mean() + 4 * penalty))
+    target, part = target.astype(x.dtype), (copies / copies.sum()).astype(x.dtype)
+    rate = x.dtype.type(4 / (part @ np.einsum("ij,ij->i", x, x) + 4 * penalty))
     for step in range(steps):
-        error = 1 / (1 + np.exp(-x @ ahead)) - target
-        new = ahead - rate * (error @ x / len(x) + penalty * ahead)
+        error = part * (1 / (1 + np.exp(-x @ ahead)) - target)
+        new = ahead - rate * (error @ x + penalty * ahead)
         weights, ahead = new, new + x.dtype.type(step / (step + 3)) * (new - weights)
     return weights
 
 
+def draw_texts(docs: DataFrame, part: float) -> DataFrame:
+    """Distinct texts of a share of the rows, with ``copies``, the drawn rows that hold each.
+
+    Rows are drawn by a hash of all their columns, so copies of a text with ids of
+    their own are drawn independently: a frequent text is one row that counts by
+    its share of the corpus.
+    """
+    drawn = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1_000_003)) < part * 1_000_003)
+    return drawn.where(F.length("text") > 0).groupBy("text").agg(F.count("*").alias("copies"))
+
+
 def train_quality_model(docs: DataFrame, sample_rows: int = 6000) -> QualityModel:
     """Estimate rule accuracies over all texts, then fit the scorer.
 
-    The scorer learns from about ``sample_rows`` texts, drawn by a hash of the
-    text; the votes of all texts are counted.
+    The scorer learns from ``sample_rows`` distinct texts at most, weighted by their
+    copies; the votes of all texts are counted.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -171,18 +186,19 @@ def train_quality_model(docs: DataFrame, sample_rows: int = 6000) -> QualityMode
             statistics = text_statistics(data, offsets)
             x = features(data, offsets, statistics)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r.tobytes() for r in x], pa.binary()),
-                 pa.array(good[votes(statistics) @ 3 ** np.arange(len(RULES))])], ["x", "good"])
+                [batch["place"], batch["copies"], pa.array([r.tobytes() for r in x], pa.binary()),
+                 pa.array(good[votes(statistics) @ 3 ** np.arange(len(RULES))])], ["place", "copies", "x", "good"])
 
     part = min(1.0, sample_rows / int(found["n"].sum()))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < part * 1_000_003)
-    sample = drawn.mapInArrow(examples, "x binary, good double").toPandas()
+    drawn = draw_texts(docs, part).select(F.xxhash64("text").alias("place"), "copies", "text")
+    sample = (drawn.mapInArrow(examples, "place long, copies long, x binary, good double")
+              .orderBy("place").limit(sample_rows).toPandas())
     if sample.empty:
         return QualityModel(np.zeros(BUCKETS + len(RULES) + 1), np.ones(len(RULES)), share)
     x = np.frombuffer(b"".join(sample["x"]), np.float32).reshape(len(sample), -1)
     right = chance[:, 0, 1] * (1 - share) + chance[:, 1, 2] * share
     accuracy = right / np.maximum(right + chance[:, 0, 2] * (1 - share) + chance[:, 1, 1] * share, 1e-9)
-    return QualityModel(fit_logistic(x, sample["good"].to_numpy()), accuracy, share)
+    return QualityModel(fit_logistic(x, sample["good"].to_numpy(), sample["copies"].to_numpy()), accuracy, share)
 
 
 def _scores(column: pa.Array, model: QualityModel) -> np.ndarray:

@@ -13,7 +13,7 @@ from claimsflow.llm import queries
 from claimsflow.llm.decontamination import drop_leaks, find_leaks
 from claimsflow.llm.html_text import main_text
 from claimsflow.llm.pieces import decode_texts, encode_texts, load_pieces
-from claimsflow.llm.quality_model import BUCKETS, RULES, QualityModel, keep_good, score_quality
+from claimsflow.llm.quality_model import BUCKETS, RULES, QualityModel, draw_texts, keep_good, score_quality
 from claimsflow.llm.url_filter import GlobAutomaton, SiteRule, filter_urls
 
 
@@ -73,6 +73,14 @@ def test_quality_agrees_with_labels(spark, sf001):
     assert right >= 0.95 * found.count() > 0
 
 
+def test_a_frequent_text_is_one_example_of_its_weight(spark):
+    text = F.when(F.col("id") % 3 == 0, "the same words").otherwise(F.concat(F.lit("text "), F.col("id")))
+    found = draw_texts(spark.range(30_000).withColumn("text", text), 0.05).collect()
+    copies = {r.text: r.copies for r in found}
+    assert len(copies) == len(found) and 850 < len(found) < 1150
+    assert 400 < copies.pop("the same words") < 600 and set(copies.values()) == {1}
+
+
 def test_insults_and_threats_are_toxic_and_dropped(spark):
     # The insults and threats are made up for the test.
     calm = "The committee met on Monday and agreed on the budget for the new bridge. "
