@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)
     |(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attrs>(?:[^>"']|"[^"]*+"|'[^']*+')*+)(?:>|\Z))""", re.S | re.X)
-NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
 # Elements whose content is never page text; their end tag is searched as plain text.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "xmp"}
@@ -34,39 +34,75 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 # An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Words in a class, id or role that mark a part as something other than the article.
+# Classes, ids and roles that mark a part as something other than the article.
 BOILERPLATE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
                "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie",
                "cookies", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav",
                "navbar", "navigation", "newsletter", "notice", "notices", "notification", "pagination",
                "popup", "promo", "recommended", "related", "respond", "search", "share", "sharing",
-               "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+               "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+               "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "adsbygoogle", "comment-list", "comment-section",
+               "comments-area", "comments-section", "user-comments", "cookie-banner", "cookie-consent", "cookie-notice",
+               "main-menu", "main-nav", "nav-menu", "site-footer", "site-header", "site-nav", "page-footer",
+               "newsletter-signup", "related-articles", "related-links", "related-posts", "search-form",
+               "share-buttons", "share-links", "social-links", "social-share", "widget-area"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WHOLE = {"html", "body", "main", "article"}
 
 
 class Node:
-    """A block element: its text pieces and children in page order, and its totals."""
+    """A block element: its text pieces and children in page order, and its totals.
 
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "tags", "link_chars", "links", "density")
+    ``named`` says that its class or id is one of page furniture.
+    """
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool):
-        self.tag, self.parent, self.parts, self.skip = tag, parent, [], skip
+    __slots__ = ("tag", "parent", "parts", "skip", "named", "chars", "tags", "link_chars", "links", "density")
+
+    def __init__(self, tag: str, parent: Node | None, skip: bool, named: bool = False):
+        self.tag, self.parent, self.parts, self.skip, self.named = tag, parent, [], skip, named
         self.chars = self.tags = self.link_chars = self.links = 0
         self.density = 0.0
 
 
-def _is_boilerplate(tag: str, attrs: str) -> bool:
+def _furniture(tag: str, attrs: str) -> tuple[bool, bool]:
+    """Whether an element is no page text by its tag, role or being hidden, and whether by class or id."""
     if tag in ASIDE:
-        return True
+        return True, False
     if tag in WHOLE or not attrs or attrs.isspace():
-        return False
-    for name, *values in NAMED.findall(attrs):
+        return False, False
+    named = False
+    for name, *values in ATTRIBUTE.findall(attrs):
         value, name = "".join(values).lower(), name.lower()
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+        if name == "hidden" or name == "aria-hidden" and value.strip() == "true":
+            return True, False
+        if name in ("class", "id", "role") and not BOILERPLATE.isdisjoint(value.split()):
+            if name == "role":
+                return True, False
+            named = tag not in HEADINGS
+    return False, named
+
+
+def _skip_named(nodes: list[Node]) -> None:
+    """Skip the parts that a class or id marks.
+
+    A part with most of the page's text is kept whatever its name, except where
+    the page has its <article> or <main> elsewhere.
+    """
+    if not any(n.named for n in nodes):
+        return
+    size = {id(n): n.chars for n in nodes}
+    for node in reversed(nodes[1:]):
+        size[id(node.parent)] += size[id(node)]
+    inside, around = set(), set()
+    for node in nodes:
+        if node.tag in ("article", "main") and size[id(node)] or id(node.parent) in inside:
+            inside.add(id(node))
+    for node in reversed(nodes):
+        if id(node) in inside or id(node) in around:
+            around.add(id(node.parent))
+    for node in nodes[1:]:
+        most = 2 * size[id(node)] > size[id(nodes[0])] and (not inside or id(node) in inside or id(node) in around)
+        node.skip |= node.parent.skip or node.named and not most
 
 
 def parse(page: str) -> list[Node]:
@@ -84,6 +120,7 @@ def parse(page: str) -> list[Node]:
             node.chars += size
             node.link_chars += size * (in_link > 0)
         if not found:
+            _skip_named(nodes)
             return nodes
         at = found.end()
         tag = (found["tag"] or "").lower()
@@ -118,14 +155,14 @@ def parse(page: str) -> list[Node]:
                 if name not in INLINE and name != "p":
                     break
             node = open_tags[-1][1]
-        skip = node.skip or _is_boilerplate(tag, found["attrs"])
+        skip, named = (True, False) if node.skip else _furniture(tag, found["attrs"])
         if tag == "a":
             in_link += 1
             node.links += 1
-        if tag in INLINE and skip == node.skip:
+        if tag in INLINE and skip == node.skip and not named:
             open_tags.append((tag, node))
             continue
-        child = Node(tag, node, skip)
+        child = Node(tag, node, skip, named)
         node.parts.append(child)
         nodes.append(child)
         open_tags.append((tag, child))

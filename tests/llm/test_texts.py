@@ -48,6 +48,12 @@ def test_url_verdicts(spark):
      "T One two three 4"),
     ("<article><p>Text<form>mail</form><div class='user-comments'>nice</div></article>", "Text"),
     ("<script>if(a<b){'</p>'}</script><main><p>x</p></main>", "x"),
+    ("<main><div style='overflow:hidden'>One</div><p title='a hidden class=ad'>two<p hidden>three</main>", "One two"),
+    ("<div class='content has-sidebar'><p>All of the text</p></div>", "All of the text"),
+    ("<div id=sidebar><p>All of the text</p></div><p class=ad>Buy</p>", "All of the text"),
+    ("<div class=ad>Buy this and more of it</div><article><p>Short</p></article>", "Short"),
+    ("<main><h2 id='related-work'>Related work</h2><h2 class=related>More</h2><p>Text of it</p></main>",
+     "Related work More Text of it"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
