@@ -5,7 +5,9 @@ other parts that announce themselves by tag, role, class or id are left out.
 For the rest, a node's density is its characters per tag, scaled down where
 much of the text sits in links. The node whose children's densities sum
 highest holds the article; the lowest density on its path to the body is the
-threshold that other parts must reach to be kept with it.
+threshold that other parts must reach to be kept with it. Where that node lies in
+an <article> or <main>, the whole of it is kept, with its headings and short
+paragraphs, and only further <article> and <main> elements can join it.
 """
 
 from __future__ import annotations
@@ -214,11 +216,17 @@ def main_text(page: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     whole = [n for n in path if n.tag in ("article", "main")]
+    threshold = min((n.density for n in path if n.tag != "html"), default=0.0)
     out: list[str] = []
     if whole:
-        _text(whole[-1], out)
+        taken = set()
+        for node in kept:
+            if id(node.parent) in taken:
+                taken.add(id(node))
+            elif node is whole[-1] or node.tag in ("article", "main") and node.density >= threshold:
+                taken.add(id(node))
+                _text(node, out)
     else:
-        threshold = min((n.density for n in path if n.tag != "html"), default=0.0)
         on_path = {id(n) for n in path}
 
         def take(node: Node) -> None:

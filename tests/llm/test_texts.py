@@ -59,6 +59,13 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_text_split_over_articles_is_kept():
+    parts = [f"<article><h2>Part {i}</h2>" + f"<p>Sentence of part {i}, as long as the others.</p>" * 4 + "</article>" for i in range(3)]
+    teaser = "<div><article><a href=x>Read more about something else</a></article></div>"
+    found = main_text(f"<body><div>{parts[0]}</div><p>Between</p>{parts[1]}{parts[2]}{teaser}</body>")
+    assert found == " ".join(f"Part {i}" + f" Sentence of part {i}, as long as the others." * 4 for i in range(3))
+
+
 def test_pieces_restore_texts_and_score_best():
     model = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello world", "  a  b\n\n x▁y 日本語 \U0001F600 ", "", "the" * 50, "\t\x00"]
