@@ -6,7 +6,8 @@ import math
 import random
 from fractions import Fraction
 
-from claimsflow.operators.order_stats import nearest_rank
+from claimsflow.operators.order_stats import near_ranks, nearest_rank
+from claimsflow.session import session_conf
 
 
 def brute(values, q):
@@ -31,3 +32,12 @@ def test_matches_sort_with_skew_and_ties(spark):
         assert got[g]["n"] == len(vals)
         assert got[g]["p50"] == brute(vals, 0.5)
         assert got[g]["p90"] == brute(vals, 0.9)
+
+
+def test_a_large_group_is_ordered_only_near_the_wanted_ranks(spark):
+    df = spark.range(40_000).selectExpr("if(id % 10 = 0, id, -1) as g", "(id * 7919) % 40009 / 8 as v")
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        near = near_ranks(df, ["g"], "v", [0.5]).where("g = -1")
+        assert 0 < near.count() < 12_000
+        got = nearest_rank(df, ["g"], "v", {"p50": 0.5}).where("g = -1").first()
+    assert (got["n"], got["p50"]) == (36_000, brute([i * 7919 % 40009 / 8 for i in range(40_000) if i % 10], 0.5))
