@@ -262,7 +262,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
     share = (percent, 100)
     texts = keyed(docs)
     key = texts.schema["key"].dataType.simpleString()
-    # N-grams in over a thousandth of all documents go last, so that few documents meet at them.
+    # N-grams found in over a thousandth of all documents go last, so that few documents meet at them.
+    # The count is a heuristic: it leaves out slices in which only a few texts hold the n-gram, so evenly
+    # spread ones can be missed. That costs comparisons, never a link.
     seen = texts.mapInArrow(_common_rows(size), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     least = max(8, docs.count() // 1000)
     common = np.sort(seen.where(F.col("n") >= least).select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
