@@ -16,6 +16,7 @@ from claimsflow.llm.quality_model import score_quality, train_quality_model
 from claimsflow.llm.shingle_join import similar_documents
 from claimsflow.llm.url_filter import SiteRule, filter_urls
 from claimsflow.llm.vector_links import link_vectors
+from claimsflow.llm.whitening import whiten_embeddings
 from claimsflow.sources.tables import read_table
 
 SITE_RULES = [SiteRule("block", "net"), SiteRule("allow", "example.net", "/en/"),
@@ -86,6 +87,12 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions in which embeddings vary most, at equal variance."""
+    return whiten_embeddings(read_table(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are 85 % alike or more."""
     found = similar_documents(read_table(spark, data_dir, "documents"), size=4, percent=85)
