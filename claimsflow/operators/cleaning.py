@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -90,6 +90,19 @@ def clean_claims(raw: DataFrame) -> DataFrame:
                .transform(flag_suppressed))
 
 
+def clean_with_signs(raw: DataFrame, signs: dict[str, Column]) -> DataFrame:
+    """The clean claims table with a boolean column per sign, as given over the raw columns.
+
+    It is true where at least one of the landed rows behind a record shows the sign. This takes
+    the same single shuffle as :func:`clean_claims`.
+    """
+    marked = raw.select("*", *[F.coalesce(sign, F.lit(False)).alias(name) for name, sign in signs.items()])
+    parsed = marked.transform(coerce_numeric).transform(normalize_text)
+    records = record_columns(raw)
+    return parsed.groupBy(*records).agg(*[F.max(name).alias(name) for name in signs]) \
+        .transform(flag_suppressed).select(*records, SUPPRESSED, *signs)
+
+
 def duplicate_count(raw: DataFrame) -> DataFrame:
     """One row: rows_before, rows_after and duplicates_dropped.
 
