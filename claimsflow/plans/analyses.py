@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsflow.operators import bounds, combinations, intervals, lineage, name_matches
+from claimsflow.operators import bounds, clustering, combinations, intervals, lineage, name_matches
 from claimsflow.plans import reach, report_refresh
-from claimsflow.plans.reports import clean_table
+from claimsflow.plans.reports import clean_table, materialized_clean
 from claimsflow.session import run_folder
 from claimsflow.sources.tables import raw_claims, read_table, releases
 
@@ -49,3 +49,9 @@ def avg_cost_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return combinations.drug_combinations(clean_table(spark, data_dir))
+
+
+def clustered_slice_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table clustered for slices; report how many files each slice needs."""
+    return clustering.files_per_slice(clustering.write_clustered(
+        materialized_clean(spark, data_dir), run_folder(spark, "clustered")))

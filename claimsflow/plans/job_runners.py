@@ -19,9 +19,9 @@ def explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.explore(raw_claims(spark, data_dir), slice_candidates(spark, data_dir)).candidates
 
 
-def default_extract(pages: DataFrame) -> int:
+def default_extract(pages: DataFrame, chosen: DataFrame | None = None) -> int:
     """The landable extract with the lowest id."""
-    ok = page_source.page_gap_report(pages).where(F.col("ok")).agg(F.min("extract_id")).first()[0]
+    ok = page_source.page_gap_report(pages, chosen).where(F.col("ok")).agg(F.min("extract_id")).first()[0]
     if ok is None:
         raise jobs.ExtractFailed("no extract can be landed")
     return int(ok)
@@ -29,8 +29,9 @@ def default_extract(pages: DataFrame) -> int:
 
 def extract_clean_job(spark: SparkSession, data_dir: str, extract_id: int | None = None) -> DataFrame:
     pages = api_pages(spark, data_dir)
-    chosen = default_extract(pages) if extract_id is None else extract_id
-    return jobs.extract_clean(pages, chosen, run_folder(spark, "extract"))
+    chosen = page_source.chosen_pages(pages)
+    landed = default_extract(pages, chosen) if extract_id is None else extract_id
+    return jobs.extract_clean(pages, landed, run_folder(spark, "extract"), chosen)
 
 
 def api_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,16 +73,18 @@ class ExtractFailed(RuntimeError):
     """The extract cannot be landed or holds no rows; nothing was written."""
 
 
-def extract_clean(pages: DataFrame, extract_id: int, out_root: str) -> DataFrame:
+def extract_clean(pages: DataFrame, extract_id: int, out_root: str, chosen: DataFrame | None = None) -> DataFrame:
     """Land one slice extract from its recorded pages, profile, snapshot and clean it.
 
     Fails before any write when the extract fails under the paging rules or
     no row of the slice remains. Returns the clean rows written as Parquet
-    under a folder named by the lower-cased slice value.
+    under a folder named by the lower-cased slice value. Page bodies are parsed
+    once, or not at all if ``chosen`` gives ``chosen_pages`` of ``pages``.
     """
     spark = pages.sparkSession
-    own = pages.where(F.col("extract_id") == extract_id)
-    info = page_source.page_gap_report(own).collect()
+    chosen = page_source.chosen_pages(pages) if chosen is None else chosen
+    own = F.col("extract_id") == extract_id
+    info = page_source.page_gap_report(pages.where(own), chosen.where(own)).collect()
     if not info:
         raise ExtractFailed(f"extract {extract_id} has no fetches")
     verdict = info[0]
@@ -90,7 +92,7 @@ def extract_clean(pages: DataFrame, extract_id: int, out_root: str) -> DataFrame
         raise ExtractFailed(f"extract {extract_id} failed at offset {verdict['first_bad_offset']}")
     field, value = verdict["filter_field"], verdict["filter_value"]
 
-    objects = page_source.paged_scan(pages)
+    objects = page_source.paged_scan(pages, chosen)
     columns = page_source.extra_keys(objects)
     landed = page_source.widen_objects(objects.where(F.col("extract_id") == extract_id), columns)
     sliced = profiling.slice_filter(landed, field, value)

@@ -3,7 +3,9 @@
 ``spark.read.format("paged_api")`` fetches every page of one slice
 (``filter[field]=value``) on the executors. With N partitions, partition i
 requests pages i, i + N, i + 2N, ... and stops at its first short page, so no
-row count is needed up front and N is also the request concurrency. Each
+row count is needed up front and N is also the request concurrency. A scan ends at
+the first short page of all, which only the partition that read it knows; ``until_end``
+drops what others read beyond it. Each
 object becomes one row: page_offset, object_index and fields (every value as
 text: JSON strings unescaped, numbers as their literal text). A failed
 request or a body that is not a JSON array of objects fails the task, which
@@ -23,6 +25,7 @@ import logging
 import os
 import urllib.parse
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -34,6 +37,7 @@ from claimsflow.session import run_folder
 
 log = logging.getLogger(__name__)
 
+PAGE_SIZE = 5000
 SCHEMA = "page_offset bigint, object_index int, fields map<string,string>"
 
 
@@ -60,7 +64,7 @@ class PageFetcher:
         self.pages_dir = options.get("pages_dir")
         self.field = options.get("filter_field")
         self.value = options.get("filter_value")
-        self.size = int(options.get("page_size", 5000))
+        self.size = int(options.get("page_size", PAGE_SIZE))
         self.timeout = float(options.get("timeout", 60))
         if not self.url and not self.pages_dir:
             raise ValueError("paged_api needs the url or pages_dir option")
@@ -127,25 +131,48 @@ def register(spark) -> None:
     spark.dataSource.register(PagedApiDataSource)
 
 
-def pull_slices(spark: SparkSession, slices: list[dict]) -> DataFrame:
+def until_end(rows: DataFrame) -> DataFrame:
+    """Rows of each extract up to its first short or empty page.
+
+    ``rows`` has ``extract_id``, ``page_offset`` and ``page_size`` beside the served objects,
+    and is read twice. An empty page serves no rows: it is where a full page has no successor.
+    """
+    pages = rows.groupBy("extract_id", "page_offset", "page_size").count()
+    full = pages.where("count >= page_size")
+    next_pages = full.select("extract_id", (F.col("page_offset") + F.col("page_size")).alias("page_offset"))
+    first_pages = rows.select("extract_id", F.lit(0).cast("bigint").alias("page_offset")).distinct()
+    ends = (next_pages.unionByName(first_pages)
+            .join(full.select("extract_id", "page_offset"), ["extract_id", "page_offset"], "left_anti")
+            .groupBy("extract_id").agg(F.min("page_offset").alias("end")))
+    return rows.join(ends, "extract_id").where("page_offset <= end").select(rows.columns)
+
+
+def pull_slices(spark: SparkSession, slices: list[dict], at_once: int = 8) -> DataFrame:
     """Fetch every slice once into the shared folder and return all served objects.
 
     Each slice gives ``extract_id``, ``release_id`` and the options of the data
-    source. A slice that fails is logged and yields nothing; the others go on.
+    source. ``at_once`` slices are fetched side by side. A slice ends at its first short
+    page. A slice that fails is logged and yields nothing; the others go on.
     """
     register(spark)
     folder = run_folder(spark, "pulled")
-    schema = f"extract_id bigint, release_id string, {SCHEMA}"
-    pulled = []
-    for number, slice_ in enumerate(slices):
+    schema = f"extract_id bigint, release_id string, page_size bigint, {SCHEMA}"
+
+    def pull(number: int) -> str | None:
+        slice_ = slices[number]
         options = {k: v for k, v in slice_.items() if k not in ("extract_id", "release_id")}
         rows = spark.read.format("paged_api").options(**options).load().select(
             F.lit(slice_["extract_id"]).cast("bigint").alias("extract_id"),
-            F.lit(slice_["release_id"]).alias("release_id"), "*")
+            F.lit(slice_["release_id"]).alias("release_id"),
+            F.lit(int(options.get("page_size", PAGE_SIZE))).cast("bigint").alias("page_size"), "*")
         try:
             rows.write.parquet(f"{folder}/{number}")
         except (PySparkException, Py4JJavaError) as error:
             log.warning("slice %s could not be pulled: %s", slice_["extract_id"], error)
-        else:
-            pulled.append(f"{folder}/{number}")
-    return spark.read.schema(schema).parquet(*pulled) if pulled else spark.createDataFrame([], schema)
+            return None
+        return f"{folder}/{number}"
+
+    with ThreadPoolExecutor(at_once) as pool:
+        pulled = [path for path in pool.map(pull, range(len(slices))) if path]
+    rows = spark.read.schema(schema).parquet(*pulled) if pulled else spark.createDataFrame([], schema)
+    return until_end(rows).drop("page_size")

@@ -65,3 +65,15 @@ def test_a_failed_slice_leaves_the_others(spark):
     got = pull_slices(spark, slices)
     assert [tuple(r) for r in got.groupBy("extract_id", "release_id").count().collect()] == [(1, "a", 7)]
     assert pull_slices(spark, slices[1:]).count() == 0
+
+
+@pytest.mark.parametrize("sizes,kept", [([2, 1, 2, 0], 3), ([2, 0, 2, 2, 1], 2), ([2, 2, 2, 1], 7), ([0, 2, 1], 0)])
+def test_a_slice_ends_at_its_first_short_page(spark, sizes, kept):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for page, size in enumerate(sizes + [0] * 4):
+        with open(os.path.join(folder, f"{2 * page}.json"), "w", encoding="utf-8") as handle:
+            handle.write(json.dumps([{"a": f"{page}-{i}"} for i in range(size)]))
+    slices = [{"extract_id": n, "release_id": "a", "pages_dir": folder, "page_size": 2, "partitions": n} for n in (1, 2, 3)]
+    got = [(r.extract_id, r.fields["a"]) for r in pull_slices(spark, slices).collect()]
+    served = [f"{page}-{i}" for page, size in enumerate(sizes) for i in range(size)]
+    assert sorted(got) == [(n, a) for n in (1, 2, 3) for a in served[:kept]]
