@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from itertools import takewhile
 from math import e, log
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)
-    |(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attrs>(?:[^>"']|"[^"]*+"|'[^']*+')*+)(?:>|\Z))""", re.S | re.X)
+    |(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attrs>(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z))""", re.S | re.X)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
 # Elements whose content is never page text; their end tag is searched as plain text.
@@ -48,6 +50,13 @@ BOILERPLATE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "main-menu", "main-nav", "nav-menu", "site-footer", "site-header", "site-nav", "page-footer",
                "newsletter-signup", "related-articles", "related-links", "related-posts", "search-form",
                "share-buttons", "share-links", "social-links", "social-share", "widget-area"}
+# Words in names joined by - or _ that mark page furniture too, unless a word before them only says
+# whether the page has some.
+NAME_PARTS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+              "cookie", "cookies", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter",
+              "notice", "notices", "pagination", "popup", "promo", "sidebar", "signup", "sponsored", "subscribe",
+              "toolbar"}
+MENTIONS = {"has", "no", "with", "without"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WHOLE = {"html", "body", "main", "article"}
 
@@ -66,6 +75,17 @@ class Node:
         self.density = 0.0
 
 
+def _names_furniture(names: str) -> bool:
+    """Whether one of the class names, ids or roles, in lower case, is that of page furniture."""
+    for name in names.split():
+        if name in BOILERPLATE:
+            return True
+        said = takewhile(lambda part: part not in MENTIONS, re.split("[-_]", name))
+        if not NAME_PARTS.isdisjoint(said):
+            return True
+    return False
+
+
 def _furniture(tag: str, attrs: str) -> tuple[bool, bool]:
     """Whether an element is no page text by its tag, role or being hidden, and whether by class or id."""
     if tag in ASIDE:
@@ -77,7 +97,7 @@ def _furniture(tag: str, attrs: str) -> tuple[bool, bool]:
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or name == "aria-hidden" and value.strip() == "true":
             return True, False
-        if name in ("class", "id", "role") and not BOILERPLATE.isdisjoint(value.split()):
+        if name in ("class", "id", "role") and _names_furniture(value):
             if name == "role":
                 return True, False
             named = tag not in HEADINGS
@@ -110,7 +130,9 @@ def _skip_named(nodes: list[Node]) -> None:
 def parse(page: str) -> list[Node]:
     """Block elements in page order; the first is the root. Bad markup never fails."""
     root = Node("html", None, False)
-    nodes, open_tags, at, in_link = [root], [("html", root)], 0, 0
+    # Open elements: tag, block element that takes their text, and place of the nearest block tag.
+    nodes, open_tags, at, in_link = [root], [("html", root, 0)], 0, 0
+    n_open: Counter[str] = Counter()
     while True:
         found = MARKUP.search(page, at)
         node = open_tags[-1][1]
@@ -129,9 +151,10 @@ def parse(page: str) -> list[Node]:
         if not tag:
             continue
         if found["close"]:
-            if any(t == tag for t, _ in open_tags[1:]):
+            if n_open[tag]:
                 while True:
-                    name, _ = open_tags.pop()
+                    name = open_tags.pop()[0]
+                    n_open[name] -= 1
                     in_link -= name == "a"
                     if name == tag:
                         break
@@ -148,26 +171,28 @@ def parse(page: str) -> list[Node]:
             continue
         if tag not in INLINE:
             ended = ENDS.get(tag, {"p"})
-            for depth in range(len(open_tags) - 1, 0, -1):
-                name = open_tags[depth][0]
-                if name in ended:
-                    in_link -= sum(t == "a" for t, _ in open_tags[depth:])
-                    del open_tags[depth:]
-                    break
-                if name not in INLINE and name != "p":
-                    break
+            depth = open_tags[-1][2]
+            while depth and open_tags[depth][0] == "p" and "p" not in ended:
+                depth = open_tags[depth - 1][2]
+            if depth and open_tags[depth][0] in ended:
+                closed = Counter(t for t, _, _ in open_tags[depth:])
+                n_open.subtract(closed)
+                in_link -= closed["a"]
+                del open_tags[depth:]
             node = open_tags[-1][1]
         skip, named = (True, False) if node.skip else _furniture(tag, found["attrs"])
+        n_open[tag] += 1
         if tag == "a":
             in_link += 1
             node.links += 1
         if tag in INLINE and skip == node.skip and not named:
-            open_tags.append((tag, node))
+            node.tags += 1
+            open_tags.append((tag, node, open_tags[-1][2]))
             continue
         child = Node(tag, node, skip, named)
         node.parts.append(child)
         nodes.append(child)
-        open_tags.append((tag, child))
+        open_tags.append((tag, child, open_tags[-1][2] if tag in INLINE else len(open_tags)))
 
 
 def _score(nodes: list[Node]) -> None:
@@ -228,17 +253,17 @@ def main_text(page: str | None) -> str:
                 _text(node, out)
     else:
         on_path = {id(n) for n in path}
-
-        def take(node: Node) -> None:
-            for part in node.parts:
-                if isinstance(part, str):
-                    out.append(part)
-                elif part is best or id(part) not in on_path and part.density >= threshold:
-                    _text(part, out)
-                elif id(part) in on_path:
-                    take(part)
-
-        _text(best, out) if best is nodes[0] else take(nodes[0])
+        stack = [iter((best,) if best is nodes[0] else nodes[0].parts)]
+        while stack:
+            part = next(stack[-1], None)
+            if part is None:
+                stack.pop()
+            elif isinstance(part, str):
+                out.append(part)
+            elif part is best or id(part) not in on_path and part.density >= threshold:
+                _text(part, out)
+            elif id(part) in on_path:
+                stack.append(iter(part.parts))
     return " ".join("".join(out).split())
 
 

@@ -53,32 +53,39 @@ class Words(NamedTuple):
 
 
 @lru_cache(maxsize=1)
-def _code_points() -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case form and script id (0: no letter) of every code point."""
+def _code_points() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case form, script id (0: neither letter nor mark) and whether it is a letter, of every code point."""
     lower = np.arange(0x110000, dtype=np.uint32)
-    script = np.zeros(0x110000, np.uint8)
+    script, is_letter = np.zeros(0x110000, np.uint8), np.zeros(0x110000, bool)
     for code in range(0x110000):
         char = chr(code)
         if unicodedata.category(char)[0] in "LM":
             script[code] = 255
+            is_letter[code] = unicodedata.category(char)[0] == "L"
             small = char.lower()
             if len(small) == 1:
                 lower[code] = ord(small)
     for name, first, last in SCRIPTS:
         block = script[first:last + 1]
         block[block > 0] = SCRIPT_IDS[name]
-    return lower, np.where(script == 255, len(SCRIPT_IDS) + 1, script).astype(np.uint8)
+    return lower, np.where(script == 255, len(SCRIPT_IDS) + 1, script).astype(np.uint8), is_letter
 
 
 def find_words(texts: list[str]) -> Words:
-    """Runs of letters in each text, with the hashed trigram around every letter."""
-    lower, scripts = _code_points()
+    """Runs of letters in each text, with the hashed trigram around every letter.
+
+    Marks belong to the letter before them; emoji hold marks, too, but no letter.
+    """
+    lower, scripts, is_letter = _code_points()
     sizes = np.array([len(t) for t in texts], np.int64)
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     script = scripts[codes]
     letter = script > 0
     edge = np.zeros(len(codes) + 1, bool)
     edge[np.concatenate(([0], np.cumsum(sizes)))] = True
+    place = np.arange(len(codes))
+    run = np.maximum.accumulate(np.where(edge[:-1] | ~letter, place, 0))
+    letter &= np.maximum.accumulate(np.where(is_letter[codes], place, -1)) >= run
     starts = np.flatnonzero(letter & (edge[:-1] | ~np.concatenate(([False], letter))[:-1]))
     ends = np.flatnonzero(letter & (edge[1:] | ~np.concatenate((letter, [False]))[1:])) + 1
     begins = np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes))))
@@ -96,8 +103,8 @@ def _viterbi(scores: np.ndarray, begins: np.ndarray, penalty: float) -> np.ndarr
     order = np.argsort(-sizes, kind="stable")
     first = begins[:-1][order]
     alive = np.searchsorted(-sizes[order], -np.arange(1, sizes.max(initial=0) + 1), "right")
-    came_from = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=np.min_scalar_type(scores.shape[1]))
+    came_from = np.zeros(scores.shape, own.dtype)
     value = np.zeros((len(sizes), scores.shape[1]), scores.dtype)
     for step, n in enumerate(alive):
         now, at = value[:n], first[:n] + step
@@ -105,8 +112,8 @@ def _viterbi(scores: np.ndarray, begins: np.ndarray, penalty: float) -> np.ndarr
         switched = np.take_along_axis(now, top[:, None], 1) - penalty
         came_from[at] = np.where(switched > now, top[:, None], own)
         value[:n] = np.maximum(now, switched) + scores[at]
-    labels = np.zeros(len(scores), np.uint8)
-    state = value.argmax(axis=1).astype(np.uint8)
+    labels = np.zeros(len(scores), own.dtype)
+    state = value.argmax(axis=1).astype(own.dtype)
     for step in range(len(alive) - 1, -1, -1):
         at = first[:alive[step]] + step
         labels[at] = state[:alive[step]]
@@ -122,13 +129,13 @@ def label_texts(texts: list[str], model: LanguageModel, penalty: float) -> pa.Re
         scores = np.add.reduceat(model.scores[words.buckets], words.letters_before, axis=0)
         known = model.scripts[words.script]
         scores = np.where(known, scores, np.where(known.any(axis=1), -1e6, 0)[:, None])
-        labels = _viterbi(scores, words.begins, penalty)
+        labels, counted = _viterbi(scores, words.begins, penalty), known.any(axis=1)
     else:
-        labels = np.zeros(n, np.uint8)
-    row = row_of(words.begins, n)
-    letters = np.bincount(row * max(1, languages) + labels, words.ends - words.starts,
+        labels, counted = np.zeros(n, np.uint8), np.ones(n, bool)
+    row, size = row_of(words.begins, n), words.ends - words.starts
+    letters = np.bincount(row * max(1, languages) + labels, size * counted,
                           len(texts) * max(1, languages)).reshape(len(texts), -1)
-    total = letters.sum(axis=1)
+    total = np.bincount(row, size, len(texts))
     found = (total > 0) & (languages > 0)
     names = np.array([*model.languages, UNKNOWN], object)
     begin = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | (np.diff(labels.astype(int), prepend=-1) != 0))
@@ -191,7 +198,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: Column,
     """One row per text: ``key``, ``lang_pred``, ``score`` and the language ``spans``.
 
     A null text, or one without a letter, is ``und`` with score 0 and no spans.
-    Words in a script that no learned language uses count for none of them.
+    Words in a script that no learned language uses count for none of them; a text of
+    such words alone gets the first language with score 0. Of languages that cover equally
+    many letters, the first in sorted order wins.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

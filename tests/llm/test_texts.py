@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import time
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from claimsflow.llm import queries
 from claimsflow.llm.decontamination import drop_leaks, find_leaks
 from claimsflow.llm.html_text import main_text
+from claimsflow.llm.language_id import BUCKETS as LANGUAGE_BUCKETS
+from claimsflow.llm.language_id import SCRIPT_IDS, LanguageModel, _viterbi, find_words, label_texts
 from claimsflow.llm.pieces import decode_texts, encode_texts, load_pieces
 from claimsflow.llm.quality_model import BUCKETS, RULES, QualityModel, draw_texts, keep_good, score_quality
 from claimsflow.llm.url_filter import GlobAutomaton, SiteRule, filter_urls
@@ -25,6 +29,39 @@ def test_languages_of_held_out_documents(spark, sf001, odd):
     assert queries.language_labels(spark, odd).where("lang_pred = 'und' and score = 0").count() >= blank
 
 
+def best_labels(scores, penalty):
+    """The labels of the best path, by trying all of them."""
+    def value(path):
+        return sum(s[x] for s, x in zip(scores, path)) - penalty * sum(a != b for a, b in zip(path, path[1:]))
+    return max(product(range(len(scores[0])), repeat=len(scores)), key=value)
+
+
+def test_spans_are_the_best_of_all_labellings():
+    rnd = np.random.default_rng(5)
+    sizes = [1, 6, 0, 4, 5]
+    scores = rnd.normal(size=(sum(sizes), 3))
+    begins = np.concatenate(([0], np.cumsum(sizes)))
+    found = _viterbi(scores, begins, 1.0)
+    for a, b in zip(begins, begins[1:]):
+        assert a == b or tuple(found[a:b]) == best_labels(scores[a:b], 1.0)
+
+
+def test_letters_scripts_and_many_languages():
+    # Language i knows only the trigrams of its own word; all use the Latin script.
+    words = ["".join("abcdefghij"[int(d)] for d in f"{i:03}") * 2 for i in range(300)]
+    scores = np.full((LANGUAGE_BUCKETS, 300), -20, np.float32)
+    for i, word in enumerate(words):
+        scores[find_words([word]).buckets, i] = -1
+    scripts = np.zeros((256, 300), bool)
+    scripts[SCRIPT_IDS["latin"]] = True
+    model = LanguageModel([f"l{i:03}" for i in range(300)], scores, scripts)
+    texts = [words[280], words[7], "\u2764\ufe0f", "1\ufe0f\u20e3 2", "", "\u0301", "\u03b1\u03b2", "e\u0301"]
+    found = label_texts(texts, model, 12.0)
+    assert found["lang_pred"].to_pylist()[:6] == ["l280", "l007", *["und"] * 4]
+    assert found["score"].to_pylist() == [1, 1, 0, 0, 0, 0, 0, 1]
+    assert found["lang_pred"][6].as_py() == "l000"
+
+
 def test_globs_match_like_regular_expressions():
     globs = ["*.net/**", "*a?c*", "**", ".x" + "y" * 70 + "*", "/*/b"]
     texts = [".a.net/b", ".net.org/", "/abc", "aac", "", ".x" + "y" * 70, "/a/b", "/a/c/b", ".é.net/"]
@@ -52,6 +89,10 @@ def test_url_verdicts(spark):
     ("<div class='content has-sidebar'><p>All of the text</p></div>", "All of the text"),
     ("<div id=sidebar><p>All of the text</p></div><p class=ad>Buy</p>", "All of the text"),
     ("<div class=ad>Buy this and more of it</div><article><p>Short</p></article>", "Short"),
+    ("<main><p>One<b><p>two<ul><li>three<p>four<li>five</ul><div class='with-no-ads'>six</div></main>",
+     "One two three four five six"),
+    ("<article><header><h1>Site</h1></header><p>Text</p></article>", "Text"),
+    ("<main><a title='it's'>One</a><p>two</p></main>", "One two"),
     ("<main><h2 id='related-work'>Related work</h2><h2 class=related>More</h2><p>Text of it</p></main>",
      "Related work More Text of it"),
 ])
@@ -59,6 +100,29 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("name", ["comment-body", "comment_list", "reader-comments", "sidebar-left", "top-banner"])
+def test_parts_are_known_by_a_word_of_their_class(name):
+    page = f"<article><p>All of the text is here</p><div class='x {name}'>Nice</div></article>"
+    assert main_text(page) == "All of the text is here"
+    assert main_text(page.replace(name, f"has-{name}")) == "All of the text is here Nice"
+
+
+def test_deep_and_unclosed_markup_takes_linear_time():
+    begin = time.monotonic()
+    assert main_text("<div>" * 10_000 + "deep" + "</div>" * 10_000) == "deep"
+    assert main_text("<p>a</p>" + "<div><p>much longer text of the page</p>" * 10_000).endswith("text of the page")
+    assert main_text("<b>" * 30_000 + "<div>x</div>" * 30_000 + "</i>" * 30_000).count("x") == 30_000
+    assert time.monotonic() - begin < 20
+
+
+def test_density_chooses_the_part_where_no_tag_names_it():
+    menu = "<div>" + "".join(f"<span><a href=/{i}>Topic {i}</a></span>" for i in range(40)) + "</div>"
+    prose = "".join(f"<p>Paragraph {i} of the story, with enough words to be read as prose.</p>" for i in range(6))
+    links = "<div><ul>" + "".join(f"<li><a href=/{i}>More {i}</a></li>" for i in range(20)) + "</ul></div>"
+    found = main_text(f"<body>{menu}<div><div>{prose}</div></div>{links}</body>")
+    assert found == " ".join(f"Paragraph {i} of the story, with enough words to be read as prose." for i in range(6))
+
+
 def test_text_split_over_articles_is_kept():
     parts = [f"<article><h2>Part {i}</h2>" + f"<p>Sentence of part {i}, as long as the others.</p>" * 4 + "</article>" for i in range(3)]
     teaser = "<div><article><a href=x>Read more about something else</a></article></div>"
