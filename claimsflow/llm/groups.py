@@ -26,6 +26,21 @@ def paired_blocks(members: DataFrame, group: list[str], member: str, block_rows:
             .drop("blocks", "other"))
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, column: str, bits: int = 27) -> DataFrame:
+    """Rows whose ``column`` is in ``keys``, and a few others, without a shuffle of ``rows``.
+
+    The keys set bits by their hash in a bitmap of 2 ** ``bits`` bits (16 MB by default), which
+    is broadcast in pieces of 4 KB. Its size does not depend on the data; with more keys than bits,
+    most rows pass.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(1 << bits))
+    piece, place = F.shiftright(slot, 15), slot.bitwiseAND(32767)
+    pieces = keys.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(place).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring(F.col("bitmap"), F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10)
+    is_set = F.getbit(byte.cast("int"), place.bitwiseAND(7).cast("int")) == 1
+    return rows.join(F.broadcast(pieces), (piece == F.col("piece")) & is_set, "left_semi")
+
+
 def smallest_reachable(links: np.ndarray) -> np.ndarray:
     """For a symmetric boolean matrix, the smallest index that each row can reach."""
     label = np.arange(len(links))

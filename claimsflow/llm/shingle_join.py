@@ -16,10 +16,10 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsflow.llm.groups import connected_components, paired_blocks
+from claimsflow.llm.groups import connected_components, likely_among, paired_blocks
 from claimsflow.llm.repeats import keyed
 from claimsflow.llm.scratch import Scratch
 from claimsflow.llm.text_arrays import mixed, prefix_sums, row_of, span_hash, text_slices, utf8, word_hashes, word_spans
@@ -271,7 +271,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
     sets = scratch.write(texts.mapInArrow(
         _set_rows(size, share, common), f"key {key}, n bigint, set_id bigint, bitmap binary, meets array<bigint>"))
     sizes = scratch.write(sets.select("key", "n", "set_id"))
-    meets = sets.select(F.explode("meets").alias("meet"), "set_id")
+    meets = sets.select(F.explode("meets").alias("meet"), "set_id", "n")
     shared = (meets.groupBy("meet").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
               .where("least != most").select("meet"))
     # Written by itself, so that its shuffle is gone before the join makes one of the same size.
@@ -280,22 +280,29 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_r
     met = scratch.write(meets.join(shared, "meet").distinct())
     # Many n-grams are shared by the very same sets; one of them is enough.
     once = (met.groupBy("meet").agg(F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"),
-                                    F.count("*").alias("n"))
-            .groupBy("who", "n").agg(F.min("meet").alias("meet")).select("meet"))
-    one = sets.where("n > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("n").alias("n"),
-                                                    F.first("bitmap").alias("bitmap"))
-    one = scratch.write(one.join(met.select("set_id").distinct(), "set_id"))
+                                    F.count("*").alias("count"))
+            .groupBy("who", "count").agg(F.min("meet").alias("meet")).select("meet"))
+    # Where even the next smaller and larger set of a group differ too much in size, a set has no partner.
+    by_size = Window.partitionBy("meet").orderBy("n", "set_id")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    fits = (smaller * share[1] >= F.col("n") * share[0]) | (F.col("n") * share[1] >= larger * share[0])
+    groups = scratch.write(met.join(once, "meet").withColumn("fits", fits).where("fits").drop("fits"))
+    scratch.drop(shared, met)
+    one = sets.where("n > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("bitmap").alias("bitmap"))
+    one = scratch.write(one.join(groups.select("set_id").distinct(), "set_id"))
     scratch.drop(sets)
-    tasks = paired_blocks(met.join(once, "meet").join(one.select("set_id", "n", "bitmap"), "set_id"),
-                          ["meet"], "set_id", block_rows)
+    # Bitmaps are many times wider than the rest of a row, so they join after the tasks are dealt.
     order = ["meet", "low", "high"]
+    tasks = paired_blocks(groups, ["meet"], "set_id", block_rows).join(one.select("set_id", "bitmap"), "set_id")
     candidates = scratch.write(tasks.repartition(*order).sortWithinPartitions(*order)
                                .select(*order, "block", "set_id", "n", "bitmap")
                                .mapInArrow(_candidate_rows(share), "a bigint, b bigint"))
-    scratch.drop(met)
+    scratch.drop(groups)
     clusters = connected_components(candidates, scratch).select(
         F.col("node").alias("set_id"), F.col("component").alias("cluster"))
-    members = scratch.write(clusters.join(one.select("set_id", "key"), "set_id").join(texts.distinct(), "key"))
+    members = scratch.write(clusters.join(one.select("set_id", "key"), "set_id"))
+    # Few texts are in a cluster, so most are left out before the join shuffles them. Repeated rows go after it.
+    members = scratch.write(likely_among(texts, members, "key").join(members, "key").dropDuplicates(["set_id"]))
     scratch.drop(candidates, one)
     order = ["cluster", "low", "high"]
     links = (paired_blocks(members.select("cluster", "set_id", "text"), ["cluster"], "set_id", block_texts)

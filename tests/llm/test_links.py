@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from claimsflow.llm.groups import likely_among
 from claimsflow.llm.shingle_join import one_of_each_group, similar_documents
 from claimsflow.llm.vector_links import link_vectors
 
@@ -69,3 +70,10 @@ def test_vector_links(spark, block):
     assert near and len(got) == len(rows + odd) + 1
     assert {tuple(r) for r in got} == {(i, count[i], want[i], want[i] == i) for i in range(len(x))} | {
         (i, 0, i, True) for i, _, _ in odd}
+
+
+def test_a_bitmap_keeps_all_keys_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("struct(id, 1 AS version) AS key", "id")
+    kept = {r.id for r in likely_among(rows, rows.where("id % 10 = 0"), "key", bits=20).collect()}
+    assert {i for i in range(0, 20_000, 10)} <= kept and len(kept) < 2_200
+    assert likely_among(rows, rows.limit(0), "key").count() == 0
