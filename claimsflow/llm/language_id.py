@@ -83,7 +83,7 @@ def find_words(texts: list[str]) -> Words:
     letter = script > 0
     edge = np.zeros(len(codes) + 1, bool)
     edge[np.concatenate(([0], np.cumsum(sizes)))] = True
-    place = np.arange(len(codes))
+    place = np.arange(len(codes), dtype=np.int32)
     run = np.maximum.accumulate(np.where(edge[:-1] | ~letter, place, 0))
     letter &= np.maximum.accumulate(np.where(is_letter[codes], place, -1)) >= run
     starts = np.flatnonzero(letter & (edge[:-1] | ~np.concatenate(([False], letter))[:-1]))
