@@ -59,9 +59,10 @@ def _code_points() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     script, is_letter = np.zeros(0x110000, np.uint8), np.zeros(0x110000, bool)
     for code in range(0x110000):
         char = chr(code)
-        if unicodedata.category(char)[0] in "LM":
+        kind = unicodedata.category(char)[0]
+        if kind in "LM":
             script[code] = 255
-            is_letter[code] = unicodedata.category(char)[0] == "L"
+            is_letter[code] = kind == "L"
             small = char.lower()
             if len(small) == 1:
                 lower[code] = ord(small)
@@ -83,9 +84,11 @@ def find_words(texts: list[str]) -> Words:
     letter = script > 0
     edge = np.zeros(len(codes) + 1, bool)
     edge[np.concatenate(([0], np.cumsum(sizes)))] = True
-    place = np.arange(len(codes), dtype=np.int32)
-    run = np.maximum.accumulate(np.where(edge[:-1] | ~letter, place, 0))
-    letter &= np.maximum.accumulate(np.where(is_letter[codes], place, -1)) >= run
+    own = is_letter[codes]
+    if (letter & ~own).any():
+        place = np.arange(len(codes), dtype=np.int32)
+        run = np.maximum.accumulate(np.where(edge[:-1] | ~letter, place, 0))
+        letter &= np.maximum.accumulate(np.where(own, place, -1)) >= run
     starts = np.flatnonzero(letter & (edge[:-1] | ~np.concatenate(([False], letter))[:-1]))
     ends = np.flatnonzero(letter & (edge[1:] | ~np.concatenate((letter, [False]))[1:])) + 1
     begins = np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes))))
