@@ -21,8 +21,13 @@ from claimsflow.sources.tables import read_table
 
 SITE_RULES = [SiteRule("block", "net"), SiteRule("allow", "example.net", "/en/"),
               SiteRule("block", "example.com", "/de/"), SiteRule("allow", "org", "/fr/")]
-# Host names of pill, casino and link-farm sites.
-SPAM_GLOBS = ["*pills**", "*casino**", "*link-farm**", "*spam-farm**"]
+# Words in the host names of pill, casino and link-farm sites.
+SPAM_WORDS = ("pills", "casino", "link-farm", "spam-farm")
+
+
+def host_word_globs(words: tuple[str, ...]) -> list[str]:
+    """Globs for hosts that hold one of ``words`` between dots or hyphens."""
+    return [f"*{before}{word}{after}**" for word in words for before in ".-" for after in ".-/"]
 
 
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +43,10 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model, key).select("key.*", "lang_pred", "score")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block verdict for every page URL."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocked_words: tuple[str, ...] = SPAM_WORDS) -> DataFrame:
+    """Allow or block verdict for every page URL; hosts with a word of ``blocked_words`` are blocked."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, SITE_RULES, SPAM_GLOBS).drop("url")
+    return filter_urls(pages, SITE_RULES, host_word_globs(blocked_words)).drop("url")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,12 @@ def test_url_verdicts(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("net", "", None, "allow")]
 
 
+def test_words_of_hosts_are_matched_whole():
+    found = GlobAutomaton(queries.host_word_globs(("pills", "link-farm"))).matches(
+        [".oil-spills.org/", ".cheap-pills.org/a", ".pills/", ".www.link-farm.net/", ".a.org/pills.html", ".pillsbury.com/"])
+    assert found.any(axis=1).tolist() == [False, True, True, True, False, False]
+
+
 @pytest.mark.parametrize("page,text", [
     (None, ""), ("", ""), ("<p>", ""), ("a &lt; b", "a < b"),
     ("<nav><a href=x>Home</a></nav><article><h1>T</h1><p>One <b>tw</b>o<br>three<p>4</article><footer>f</footer>",
