@@ -7,7 +7,7 @@ those groups: a prescriber's years, or the drugs of one year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsflow.functions.rounding import rounded_amount
@@ -43,7 +43,7 @@ def prescriber_history(clean: DataFrame, releases: DataFrame) -> DataFrame:
     counts = _with_year(clean, releases).select(NPI, "data_year", values) \
         .groupBy(NPI, "data_year", "a.name", "a.value").agg(F.count(F.lit(1)).alias("n"))
 
-    def usual(name: str) -> F.Column:
+    def usual(name: str) -> Column:
         known = (F.col("name") == name) & F.col("value").isNotNull()
         return F.min_by("value", F.when(known, F.struct(-F.col("n"), F.col("value")))).alias(name)
 
@@ -153,3 +153,41 @@ def prescriber_cost_index(clean: DataFrame) -> DataFrame:
         F.sum(F.col("claims") * F.col("usual")).alias("expected_cost"))
     return totals.withColumn("cost_index", F.when(
         F.col("expected_cost") != 0, F.try_divide("actual_cost", "expected_cost")))
+
+
+def drug_cost_change_effects(clean: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each drug's cost change from the year before, split into volume, price and brand mix.
+
+    Volume is the change in claims at last year's price. Price is this year's claims of
+    each brand times the change of its price; a new brand has none. Mix is the rest. A
+    price is cost per claim. Only rows with a known cost and claims count, and only drugs
+    that have some in both years.
+    """
+    counted = exclude_suppressed(_with_year(clean, releases)).where(F.col(COST).isNotNull() & (F.col(CLAIMS) > 0))
+    per_year = counted.groupBy(GENERIC, BRAND, "data_year").agg(
+        F.struct(F.sum(CLAIMS).alias("claims"), F.sum(COST).alias("cost")).alias("total"))
+    # A year's totals are "now" for that year and "before" for the next.
+    sides = F.explode(F.array(
+        F.struct(F.col("data_year").alias("year"), F.col("total").alias("now"), F.lit(None).alias("before")),
+        F.struct((F.col("data_year") + 1).alias("year"), F.lit(None).alias("now"), F.col("total").alias("before"))))
+    brands = per_year.select(GENERIC, BRAND, sides.alias("s")).groupBy(GENERIC, BRAND, "s.year").agg(
+        F.max("s.now").alias("now"), F.max("s.before").alias("before"))
+
+    def at_old_price(claims: Column, old_cost: Column, old_claims: Column) -> Column:
+        """What the claims cost at the old price, to 15 places."""
+        return (claims.cast("decimal(13,0)") * old_cost.cast("decimal(24,2)")).cast("decimal(25,2)") \
+            / old_claims.cast("decimal(12,0)")
+
+    price = F.when(F.col("before").isNotNull(), F.col("now.cost").cast("decimal(38,15)")
+                   - at_old_price(F.col("now.claims"), F.col("before.cost"), F.col("before.claims")))
+    drugs = brands.groupBy(F.col("year").alias("data_year"), GENERIC).agg(
+        F.sum("now.claims").alias("claims"), F.sum("now.cost").alias("cost"),
+        F.sum("before.claims").alias("old_claims"), F.sum("before.cost").alias("old_cost"),
+        F.coalesce(F.sum(price), F.lit(0)).alias("price_effect")).where("claims > 0 AND old_claims > 0")
+    split = drugs.withColumns({
+        "cost_change": (F.col("cost") - F.col("old_cost")).cast("decimal(38,15)"),
+        "volume_effect": at_old_price(F.col("claims") - F.col("old_claims"), F.col("old_cost"), F.col("old_claims")),
+    }).withColumn("mix_effect", F.col("cost_change") - F.col("volume_effect") - F.col("price_effect"))
+    # Thirds that add up to a half are a little off it; the first rounding mends that.
+    return split.select("data_year", GENERIC, *[
+        rounded_amount(F.round(c, 10)).alias(c) for c in ("cost_change", "volume_effect", "price_effect", "mix_effect")])

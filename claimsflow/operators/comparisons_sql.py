@@ -72,3 +72,18 @@ PRESCRIBER_COST_INDEX_SQL = with_clean(
     "THEN sum(Tot_Drug_Cst)::DOUBLE / sum(Tot_Clms * usual) END AS cost_index FROM priced GROUP BY Prscrbr_NPI",
     "priced AS (SELECT *, (sum(Tot_Drug_Cst) OVER w)::DOUBLE / (sum(Tot_Clms) OVER w)::DOUBLE AS usual FROM counted "
     "WHERE Tot_Drug_Cst IS NOT NULL AND Tot_Clms > 0 WINDOW w AS (PARTITION BY release_id, Gnrc_Name))")
+
+DRUG_COST_CHANGE_EFFECTS_SQL = with_clean(
+    "SELECT y AS data_year, Gnrc_Name, round(change, 2)::DOUBLE AS cost_change, round((volume)::DECIMAL(28,7), 2)::DOUBLE AS volume_effect, "
+    "round((price)::DECIMAL(28,7), 2)::DOUBLE AS price_effect, round((change - volume - price)::DECIMAL(28,7), 2)::DOUBLE AS mix_effect FROM effects",
+    ", ".join([
+        _DATED,
+        "b AS (SELECT Gnrc_Name, Brnd_Name, y, sum(Tot_Clms) AS n, sum(Tot_Drug_Cst) AS c FROM dated "
+        "WHERE NOT is_suppressed AND Tot_Clms > 0 AND Tot_Drug_Cst IS NOT NULL GROUP BY ALL)",
+        "d AS (SELECT Gnrc_Name, y, sum(n) AS n, sum(c) AS c FROM b GROUP BY ALL)",
+        "p AS (SELECT now.Gnrc_Name, now.y, sum(now.n * (now.c / now.n - old.c / old.n)) AS price FROM b now JOIN b old "
+        "ON now.Gnrc_Name IS NOT DISTINCT FROM old.Gnrc_Name AND now.Brnd_Name IS NOT DISTINCT FROM old.Brnd_Name "
+        "AND now.y = old.y + 1 GROUP BY ALL)",
+        "effects AS (SELECT now.y, now.Gnrc_Name, now.c - old.c AS change, (now.n - old.n) * (old.c / old.n) AS volume, "
+        "coalesce(p.price, 0) AS price FROM d now JOIN d old ON now.Gnrc_Name IS NOT DISTINCT FROM old.Gnrc_Name "
+        "AND now.y = old.y + 1 LEFT JOIN p ON p.Gnrc_Name IS NOT DISTINCT FROM now.Gnrc_Name AND p.y = now.y)"]))

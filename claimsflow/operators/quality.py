@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsflow.functions.parsing import parse_amount, parse_count
 from claimsflow.functions.text import normalize_name
+from claimsflow.operators.cleaning import clean_with_signs
 from claimsflow.schema import (BRAND, COUNT_COLUMNS, FIPS, GENERIC,
                                MEASURE_COLUMNS, NPI, RELEASE, STATE, SUBSET_PAIRS)
 
@@ -122,3 +125,23 @@ def npi_name_conflicts(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_name_variants"),
         F.sum("n").cast("bigint").alias("num_records")
     ).where(F.col("n_name_variants") > 1)
+
+
+def clean_with_reasons(raw: DataFrame, state_codes: DataFrame, pairs=SUBSET_PAIRS) -> DataFrame:
+    """The clean claims table with ``reasons``, the checks that each record fails.
+
+    'unparseable_measure': a landed row behind the record has text for a measure that is no
+    number. 'subset_exceeds_total': an age 65+ measure exceeds the total it is part of.
+    'state_fips_mismatch': the reference knows the state, but with another FIPS code.
+    Blanked values and unknown states fail no check.
+    """
+    unparseable = reduce(or_, unparseable_flags(raw).values())
+    marked = clean_with_signs(raw, {"_unparseable": unparseable})
+    known = state_codes.where(F.col("state_fips").isNotNull()).groupBy(F.col("state_abbrev").alias("_state")) \
+        .agg(F.collect_set("state_fips").alias("_codes"))
+    exceeds = reduce(or_, [F.coalesce(F.col(part) > F.col(total), F.lit(False)) for part, total in pairs])
+    checks = {"unparseable_measure": F.col("_unparseable"), "subset_exceeds_total": exceeds,
+              "state_fips_mismatch": ~F.array_contains("_codes", F.col(FIPS))}
+    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()]))
+    return marked.join(known, F.col(STATE) == F.col("_state"), "left").withColumn("reasons", reasons) \
+        .drop("_unparseable", "_state", "_codes")

@@ -16,7 +16,8 @@ _WS = "||".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)
 _NAMES = ("Prscrbr_Last_Org_Name", "Prscrbr_First_Name", "Brnd_Name", "Gnrc_Name")
 
 
-def _clean_expr(col: str) -> str:
+def clean_expression(col: str) -> str:
+    """A source column as cleaned, under its own name."""
     if col in COUNT_COLUMNS:
         return (f"TRY_CAST(TRY_CAST(NULLIF(regexp_extract({col}, '{NUMBER_PATTERN}', 1), '')"
                 f" AS DECIMAL(38,0)) AS BIGINT) AS {col}")
@@ -30,7 +31,7 @@ def _clean_expr(col: str) -> str:
 
 # Parsed and normalized raw rows, one per landed row.
 PARSED_ROWS_SQL = ("SELECT Prscrbr_NPI, release_id, page_offset, landed_at, "
-                   + ", ".join(_clean_expr(c) for c in SOURCE_COLUMNS[1:])
+                   + ", ".join(clean_expression(c) for c in SOURCE_COLUMNS[1:])
                    + " FROM rx_prescriber_drug")
 
 # The clean claims table: distinct parsed records plus the suppression flag.
@@ -191,11 +192,11 @@ EXCLUDE_SUPPRESSED_SQL = with_clean("SELECT * FROM counted")
 
 COERCE_NUMERIC_SQL = ("SELECT " + ", ".join(
     ["Prscrbr_NPI", "release_id", "page_offset", "landed_at"]
-    + [_clean_expr(c) if c not in _NAMES else c for c in SOURCE_COLUMNS[1:]]) + " FROM rx_prescriber_drug")
+    + [clean_expression(c) if c not in _NAMES else c for c in SOURCE_COLUMNS[1:]]) + " FROM rx_prescriber_drug")
 
 NORMALIZE_TEXT_SQL = ("SELECT " + ", ".join(
     ["Prscrbr_NPI", "release_id", "page_offset", "landed_at"]
-    + [_clean_expr(c) if c in _NAMES else c for c in SOURCE_COLUMNS[1:]]) + " FROM rx_prescriber_drug")
+    + [clean_expression(c) if c in _NAMES else c for c in SOURCE_COLUMNS[1:]]) + " FROM rx_prescriber_drug")
 
 DROP_DUPLICATE_ROWS_SQL = ("SELECT DISTINCT release_id, " + ", ".join(SOURCE_COLUMNS)
                            + f" FROM ({PARSED_ROWS_SQL})")

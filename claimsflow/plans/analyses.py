@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsflow.operators import bounds, clustering, combinations, intervals, lineage, name_matches
+from claimsflow.operators import bounds, clustering, combinations, intervals, key_rules, lineage, name_matches
 from claimsflow.plans import reach, report_refresh
 from claimsflow.plans.reports import clean_table, materialized_clean
 from claimsflow.session import run_folder
@@ -55,3 +55,7 @@ def clustered_slice_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table clustered for slices; report how many files each slice needs."""
     return clustering.files_per_slice(clustering.write_clustered(
         materialized_clean(spark, data_dir), run_folder(spark, "clustered")))
+
+
+def record_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return key_rules.record_keys(clean_table(spark, data_dir))

@@ -34,3 +34,7 @@ def drug_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prescriber_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.prescriber_cost_index(clean_table(spark, data_dir))
+
+
+def drug_cost_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.drug_cost_change_effects(clean_table(spark, data_dir), releases(spark, data_dir))

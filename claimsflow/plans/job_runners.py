@@ -9,10 +9,11 @@ from claimsflow.operators import cleaning, profiling
 from claimsflow.plans import jobs, landing
 from claimsflow.plans.profiles import DEFAULT_SLICE_FIELD, DEFAULT_SLICE_VALUE
 from claimsflow.plans.reports import clean_table, materialized_clean
+from claimsflow.schema import STATE_CODES_TABLE
 from claimsflow.session import run_folder
 from claimsflow.sinks import files
 from claimsflow.sources import pages as page_source
-from claimsflow.sources.tables import api_pages, raw_claims, releases, slice_candidates
+from claimsflow.sources.tables import api_pages, raw_claims, read_table, releases, slice_candidates
 
 
 def explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,11 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                   run_folder(spark, "dashboard"))
 
 
+def quarantine_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.quarantine_publish(raw_claims(spark, data_dir), read_table(spark, data_dir, STATE_CODES_TABLE),
+                                   run_folder(spark, "quarantine"))
+
+
 def year_partition_refresh(spark: SparkSession, data_dir: str, data_year: int | None = None) -> DataFrame:
     """Publish every release, then refresh one (by default the latest) year."""
     raw = raw_claims(spark, data_dir)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimsflow.functions.rounding import round_ratio
-from claimsflow.operators import cleaning, profiling, reports
+from claimsflow.operators import cleaning, profiling, quality, reports
 from claimsflow.schema import CREDENTIALS, GENERIC, RELEASE, SUPPRESSED
 from claimsflow.session import session_conf
 from claimsflow.sinks import files
@@ -296,6 +296,26 @@ def dashboard_refresh(clean: DataFrame, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
+def quarantine_publish(raw: DataFrame, state_codes: DataFrame, root: str) -> DataFrame:
+    """Publish the clean records that pass all data checks; set the others aside with the reasons.
+
+    Replaces the tables ``claims_published`` and ``claims_quarantine``, logs how many
+    records went where, and returns the quarantine. The checked rows are written once
+    first, so the source is cleaned once and both tables come from the same rows.
+    """
+    spark = raw.sparkSession
+    checked_path = files.new_version("claims_checked", root)
+    quality.clean_with_reasons(raw, state_codes).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    passed = F.size("reasons") == 0
+    files.refresh_table(checked.where(passed).drop("reasons"), "claims_published", root)
+    quarantine = files.refresh_table(checked.where(~passed), "claims_quarantine", root)
+    per_reason = checked.select(F.explode_outer("reasons").alias("reason")).groupBy("reason").count()
+    for row in per_reason.orderBy("reason").collect():
+        log.info("%s: %s records", row["reason"] or "published", row["count"])
+    return quarantine
+
+
 # ---------------------------------------------------------------- release refresh
 
 
