@@ -25,21 +25,41 @@ def text_position(text: Column) -> Column:
     return F.coalesce(F.conv(start, 16, 10).cast("bigint"), F.lit(-1))
 
 
-def curve_position(df: DataFrame, fields: tuple[str, ...]) -> Column:
-    """Place of a row on a Z-order curve through the ranges of all ``fields``.
+def range_number(at: Column, spread: Column, cuts: list[int]) -> Column:
+    """Number of the range between the sorted ``cuts`` that holds ``at``, found by halving them.
 
-    A value so frequent that it fills several ranges is dealt over them.
+    A value so frequent that it fills several ranges is dealt over them by ``spread``.
+    """
+    ends = sorted(set(cuts))
+
+    def search(first: int, last: int) -> Column:
+        if first < last:
+            middle = (first + last) // 2
+            return F.when(at <= ends[middle], search(first, middle)).otherwise(search(middle + 1, last))
+        if first == len(ends):
+            return F.lit(len(cuts))
+        below = cuts.index(ends[first])
+        dealt = F.pmod(spread, F.lit(cuts.count(ends[first]) + 1)).cast("int")
+        return F.when(at == ends[first], F.lit(below) + dealt).otherwise(F.lit(below))
+
+    return search(0, len(ends))
+
+
+def with_curve_position(df: DataFrame, fields: tuple[str, ...], name: str) -> DataFrame:
+    """``df`` with the column ``name``: a row's place on a Z-order curve through the ranges of all ``fields``.
+
+    Each step is a column of its own, so that it is worked out once per row.
     """
     shares = [i / 2 ** BITS for i in range(1, 2 ** BITS)]
     cuts = df.agg(*[F.percentile_approx(text_position(F.col(f)), shares).alias(f) for f in fields]).first()
-    places = []
-    for number, field in enumerate(fields):
-        ends, at = F.lit(cuts[field] or []), text_position(F.col(field))
-        low = F.size(F.filter(ends, lambda end: end < at))
-        width = F.size(F.filter(ends, lambda end: end == at))
-        place = low + F.pmod(F.xxhash64(F.lit(number), *df.columns), width + 1).cast("int")
-        places += [F.shiftleft(F.shiftright(place, bit).bitwiseAND(1), bit * len(fields) + number) for bit in range(BITS)]
-    return reduce(Column.bitwiseOR, places)
+    steps = df.select("*", *[text_position(F.col(f)).alias(f"__at{i}") for i, f in enumerate(fields)],
+                      *[F.xxhash64(F.lit(i), *df.columns).alias(f"__spread{i}") for i in range(len(fields))])
+    placed = steps.select(*df.columns, *[
+        range_number(F.col(f"__at{i}"), F.col(f"__spread{i}"), cuts[f] or []).alias(f"__range{i}")
+        for i, f in enumerate(fields)])
+    bits = [F.shiftleft(F.shiftright(f"__range{i}", bit).bitwiseAND(1), bit * len(fields) + i)
+            for i in range(len(fields)) for bit in range(BITS)]
+    return placed.select(*df.columns, reduce(Column.bitwiseOR, bits).alias(name))
 
 
 def write_clustered(df: DataFrame, path: str, n_files: int = 64,
@@ -48,8 +68,8 @@ def write_clustered(df: DataFrame, path: str, n_files: int = 64,
 
     ``df`` is read three times: to cut the fields into ranges, to cut the curve, and to write.
     """
-    (df.repartitionByRange(n_files, curve_position(df, fields)).sortWithinPartitions(*fields)
-     .write.mode("overwrite").parquet(path))
+    (with_curve_position(df, fields, "__curve").repartitionByRange(n_files, "__curve").drop("__curve")
+     .sortWithinPartitions(*fields).write.mode("overwrite").parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

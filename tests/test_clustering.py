@@ -7,7 +7,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from claimsflow.operators.clustering import SLICE_FIELDS, files_per_slice, write_clustered
+from claimsflow.operators.clustering import (SLICE_FIELDS, files_per_slice, range_number, with_curve_position,
+                                              write_clustered)
 from claimsflow.plans.reports import materialized_clean
 
 
@@ -51,3 +52,19 @@ def test_empty_table(spark, scratch_dir):
     df = spark.createDataFrame([], "a string, b string")
     table = write_clustered(df, f"{scratch_dir}/empty", 4, ("a", "b"))
     assert table.count() == 0 and files_per_slice(table, ("a", "b")).count() == 0
+
+
+def test_ranges_are_found_and_frequent_values_dealt(spark):
+    cuts = [3, 5, 5, 5, 9]
+    df = spark.range(12).select(F.col("id").alias("at"), F.explode(F.sequence(F.lit(-4), F.lit(4))).alias("spread"))
+    got = defaultdict(set)
+    for row in df.select("at", range_number(F.col("at"), F.col("spread"), cuts).alias("n")).collect():
+        got[row["at"]].add(row["n"])
+    assert got == {at: set(range(sum(c < at for c in cuts), sum(c <= at for c in cuts) + 1)) for at in range(12)}
+
+
+def test_a_row_is_hashed_once_per_field(spark):
+    df = spark.createDataFrame([(f"a{i % 7}", f"b{i % 5}") for i in range(50)], "a string, b string")
+    placed = with_curve_position(df, ("a", "b"), "place")
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64(") == 2 and placed.select("a", "b").exceptAll(df).isEmpty()
