@@ -23,6 +23,10 @@ SOURCE_ROW_COUNT_SQL = "SELECT COUNT(*)::BIGINT AS row_count FROM rx_prescriber_
 # The default slice of the slice runners.
 SLICE_FILTER_SQL = "SELECT * FROM rx_prescriber_drug WHERE Gnrc_Name = 'Bremouglutide'"
 
+LARGEST_SLICE_SQL = (
+    "SELECT * FROM rx_prescriber_drug WHERE Gnrc_Name = (SELECT Gnrc_Name FROM rx_prescriber_drug "
+    "WHERE Gnrc_Name IS NOT NULL GROUP BY Gnrc_Name ORDER BY count(*) DESC, Gnrc_Name LIMIT 1)")
+
 FILTERED_COUNT_SQL = ("SELECT 'Gnrc_Name' AS filter_field, 'Bremouglutide' AS filter_value, "
                       "(COUNT(*) FILTER (WHERE Gnrc_Name = 'Bremouglutide'))::BIGINT AS n_rows "
                       "FROM rx_prescriber_drug")

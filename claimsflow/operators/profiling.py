@@ -26,12 +26,20 @@ def require_field(df: DataFrame, field: str) -> None:
         raise ValueError(f"unknown field {field!r}; columns are {df.columns}")
 
 
-def slice_filter(raw: DataFrame, field: str, value: str) -> DataFrame:
+def slice_filter(raw: DataFrame, field: str, value: str | None) -> DataFrame:
     """Rows whose ``field`` equals ``value`` exactly as text (case-sensitive, untrimmed)."""
     require_field(raw, field)
     return raw.where(F.col(field).cast("string") == F.lit(value))
 
 
+def largest_slice(raw: DataFrame, field: str) -> str | None:
+    """The most frequent value of ``field`` as text, the smallest on a tie; None if there is none."""
+    require_field(raw, field)
+    values = raw.select(F.col(field).cast("string").alias("value")).where("value IS NOT NULL")
+    top = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "value").first()
+    return top["value"] if top else None
+
+
 def filtered_count(raw: DataFrame, field: str, value: str) -> DataFrame:
     """One row: the filter and the number of raw rows it keeps."""
     return slice_filter(raw, field, value).agg(F.count("*").cast("bigint").alias("n_rows")) \

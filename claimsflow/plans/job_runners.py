@@ -107,9 +107,10 @@ def _staged_clean(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def require_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    sliced = profiling.slice_filter(raw_claims(spark, data_dir), DEFAULT_SLICE_FIELD,
-                                    DEFAULT_SLICE_VALUE)
-    return profiling.require_rows(sliced)
+    """The table's largest slice by drug; fails if there is none."""
+    raw = raw_claims(spark, data_dir)
+    largest = profiling.largest_slice(raw, DEFAULT_SLICE_FIELD)
+    return profiling.require_rows(profiling.slice_filter(raw, DEFAULT_SLICE_FIELD, largest))
 
 
 def reconcile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsflow.operators import cleaning, profiling
-from claimsflow.plans import jobs, landing
+from claimsflow.plans import job_runners, jobs, landing
 from claimsflow.sinks import files
 from claimsflow.sources import pages as page_source
 from claimsflow.sources.tables import api_pages, raw_claims, releases
@@ -73,6 +73,17 @@ def test_require_rows(spark, sf0001):
         profiling.slice_filter(raw, "Prscrbr_Zip5", "00000")
 
 
+def test_require_rows_takes_the_largest_slice_of_the_table(spark, scratch_dir):
+    path = f"{scratch_dir}/rx_prescriber_drug.parquet"
+    rows = [("1", "Oneol"), ("2", "Twopril"), ("2", "Twopril"), *[("3", None)] * 3]
+    spark.createDataFrame(rows, "Prscrbr_NPI string, Gnrc_Name string").write.parquet(path)
+    assert [tuple(r) for r in job_runners.require_rows(spark, scratch_dir).collect()] == [("2", "Twopril")] * 2
+    spark.createDataFrame([("3", None)], "Prscrbr_NPI string, Gnrc_Name string") \
+        .write.parquet(f"{scratch_dir}/no/rx_prescriber_drug.parquet")
+    with pytest.raises(profiling.EmptyExtract):
+        job_runners.require_rows(spark, f"{scratch_dir}/no")
+
+
 def test_landing_resumes_to_the_same_rows(spark, sf001, scratch_dir, monkeypatch):
     fetches = api_pages(spark, sf001)
     first = fetches.agg(F.min("extract_id")).first()[0]
