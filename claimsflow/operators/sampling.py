@@ -6,6 +6,8 @@ sample is the same if a task is re-run after an executor is lost. Taking the
 Instead of sorting whole groups, rows are first thinned with a per-group key
 threshold that keeps about ``n`` plus a safety margin; a group that the
 threshold leaves short (very unlikely) is re-drawn from all its rows.
+Thresholds are broadcast, one row per group, so the rows stay where they are
+until they are thinned, and a large group is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -35,11 +37,12 @@ def sample_per_group(df: DataFrame, keys: Sequence[str], n: int = 20, seed: int
     sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     margin = n + 6 * math.sqrt(n) + 20
     sizes = sizes.withColumn("_t", F.least(F.lit(1.0), F.lit(margin) / F.col("_size")))
-    thinned = join_on_keys(keyed, sizes, keys).where(F.col("_u") < F.col("_t"))
+    thinned = join_on_keys(keyed, F.broadcast(sizes), keys).where(F.col("_u") < F.col("_t"))
     got = thinned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
     short = join_on_keys(sizes, got, keys, "left") \
         .where(F.coalesce("_got", F.lit(0)) < F.least(F.col("_size"), F.lit(n))) \
         .select(*keys).withColumn("_short", F.lit(True))
+    short = F.broadcast(short)
     redo = join_on_keys(keyed, short, keys).drop("_short")
     ok = join_on_keys(thinned.drop("_size", "_t"), short, keys, "left_anti")
     pool = ok.unionByName(redo)

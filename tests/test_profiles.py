@@ -110,3 +110,15 @@ def test_slices_compare_values_as_text(spark):
     got = {(r[0], r[1]): r[2] for r in profiling.candidate_slice_counts(raw, pairs).collect()}
     assert got == dict(zip(wanted, [2, 0, 0, 2, None]))
     assert profiling.filtered_count(raw, "page_offset", "00").first()["n_rows"] == 0
+
+
+def test_sampling_does_not_gather_a_group_before_thinning(spark, odd):
+    clean = cleaning.clean_claims(raw_claims(spark, odd))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sampling.sample_per_group(clean, ["Prscrbr_State_Abrvtn"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" not in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
