@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# Rows may span lines, so each file is read by one task. A file holds at most so many rows.
+ROWS_PER_FILE = 200_000
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -35,7 +37,7 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
     df = df.select(*[F.when(F.startswith(F.col(f.name), F.lit("\\")), F.concat(F.lit("\\"), F.col(f.name)))
                      .otherwise(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
                      else F.col(f.name) for f in df.schema])
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -84,6 +84,13 @@ def test_require_rows_takes_the_largest_slice_of_the_table(spark, scratch_dir):
         job_runners.require_rows(spark, f"{scratch_dir}/no")
 
 
+def test_a_large_csv_snapshot_is_read_by_several_tasks(spark, scratch_dir):
+    df = spark.range(0, 2 * files.ROWS_PER_FILE + 1, 1, 1).select(F.col("id").cast("string").alias("v"))
+    back = files.raw_csv_sink(df, f"{scratch_dir}/large")
+    sizes = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [1, files.ROWS_PER_FILE, files.ROWS_PER_FILE]
+
+
 def test_landing_resumes_to_the_same_rows(spark, sf001, scratch_dir, monkeypatch):
     fetches = api_pages(spark, sf001)
     first = fetches.agg(F.min("extract_id")).first()[0]
