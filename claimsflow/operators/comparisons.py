@@ -79,17 +79,26 @@ def dashboard_cube(clean: DataFrame) -> DataFrame:
             "num_records", "total_claims", "total_cost", "n_prescribers")
 
 
+def record_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns of a row; lengths keep values apart, and NULL differs from every text."""
+    texts = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-"))
+                                     for t in texts]), 256))
+
+
 def release_completeness(fetches: DataFrame, raw: DataFrame, releases: DataFrame) -> DataFrame:
     """Per release, rows landed against rows served, page by page.
 
     A page was served what its latest good fetch held. Landed rows that differ only
     in when they landed count once. A surplus on one page never fills a gap on another.
+    Rows are told apart by their digests, so that no whole row is shuffled.
     """
     good = (F.col("http_status") == 200) & F.col("n_objects").isNotNull()
     served = fetches.groupBy(RELEASE, "page_offset").agg(
         F.max_by("n_objects", F.when(good, F.struct("fetched_at", "fetch_id"))).alias("served"),
         F.lit(True).alias("logged"))
-    landed = raw.drop("landed_at").distinct().groupBy(RELEASE, "page_offset").agg(F.count(F.lit(1)).alias("landed"))
+    received = raw.drop("landed_at")
+    landed = received.select(RELEASE, "page_offset", record_digest(received).alias("digest")).distinct().groupBy(RELEASE, "page_offset").agg(F.count(F.lit(1)).alias("landed"))
     gap = F.greatest(F.col("served") - F.coalesce("landed", F.lit(0)), F.lit(0))
     per_release = served.join(landed, [RELEASE, "page_offset"], "full_outer").groupBy(RELEASE).agg(
         F.sum("served").alias("served_rows"), F.sum("landed").alias("landed_rows"),

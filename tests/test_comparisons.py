@@ -39,3 +39,15 @@ def test_cost_change_effects_by_hand(spark):
     found = {tuple(r) for r in comparisons.drug_cost_change_effects(clean, releases).collect()}
     # The nameless drug: one claim more at 0.125, and 9 claims cheaper by 1/8 - 1/9 each.
     assert found == {(2021, "G", 50.0, 30.0, 20.0, 0.0), (2021, None, 0.0, 0.13, -0.13, 0.0)}
+
+
+def test_digests_tell_rows_apart(spark):
+    rows = [("a", None), ("a", ""), (None, "a"), ("", "a"), ("a1:b", ""), ("a", "1:b"), ("-", None), (None, "-"), ("ab", "c"), ("a", "bc")]
+    df = spark.createDataFrame(rows + rows, "x string, y string")
+    assert df.select(comparisons.record_digest(df)).distinct().count() == len(rows)
+
+
+def test_landed_rows_are_counted_without_shuffling_them(spark, sf001):
+    plan = C.release_completeness(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("Prscrbr_City" in line for line in shuffles)
