@@ -54,7 +54,8 @@ def differing_records(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) ->
         """Records of the changed buckets, with 1 for the side they are on."""
         placed = table.select(*columns, F.lit(1 - copies).alias("__old"), F.lit(copies).alias("__new"),
                               F.pmod(record_hash(sorted(columns), 0), F.lit(buckets)).alias("__bucket"))
-        return placed.join(changed, "__bucket", "left_semi")
+        # At most one row per bucket, so the records needn't be shuffled to find theirs.
+        return placed.join(F.broadcast(changed), "__bucket", "left_semi").drop("__bucket")
 
     return (suspects(old, 0).unionByName(suspects(new, 1)).groupBy(*[f"`{c}`" for c in columns])
             .agg(F.sum("__old").alias("old_copies"), F.sum("__new").alias("new_copies"))

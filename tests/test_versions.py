@@ -59,3 +59,15 @@ def test_only_changed_buckets_are_compared(spark):
     later = table.selectExpr("id", "IF(id = 5, 100, a) AS a")
     first, second = ({r.bucket: r.digest for r in bucket_digests(t, 1000).collect()} for t in (table, later))
     assert 1 <= sum(first.get(b) != second.get(b) for b in first.keys() | second.keys()) <= 2
+
+
+def test_records_are_shuffled_once(spark):
+    table = spark.createDataFrame([(1, "a", "b", None)], SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = differing_records(table, table.union(table))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in plan.splitlines() if "Join" in line and "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
