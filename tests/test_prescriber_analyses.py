@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from claimsflow.operators.combinations import drug_combinations
 from claimsflow.operators.intervals import avg_cost_interval, poisson_weights
@@ -110,3 +111,19 @@ def test_lineage_by_hand(spark):
     assert got.columns == ["id", "release_id", "page_offset", "landed_at", "fetch_id", "fetched_at"]
     assert sorted((r.id, r.fetch_id) for r in got.collect()) == [
         ("a", 3), ("a", 3), ("b", 1), ("c", None), ("d", 6), ("e", None), ("f", None)]
+
+
+def test_combinations_read_the_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        read.add(1)
+        return name
+
+    rows = [(str(i), drug) for i in range(10) for drug in ("A", "B")]
+    table = spark.createDataFrame(rows, "Prscrbr_NPI string, Gnrc_Name string") \
+        .withColumn("Gnrc_Name", F.udf(count, "string")("Gnrc_Name"))
+    table.where(F.col("Gnrc_Name").isNotNull()).groupBy("Prscrbr_NPI").agg(F.collect_set("Gnrc_Name")).collect()
+    once = read.value
+    assert [tuple(r)[:2] for r in drug_combinations(table).collect()] == [(["A", "B"], 10)]
+    assert read.value == 2 * once
