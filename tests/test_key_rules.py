@@ -6,8 +6,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from claimsflow.operators import key_rules
 from claimsflow.operators.key_rules import record_keys
 
 
@@ -55,3 +57,35 @@ def test_repeated_records_and_empty_table(spark):
     assert found(spark, [("a", "x")] * 3, ["k", "v"], 0.0) == {(("k",), "v", 0), (("v",), "k", 0)}
     assert found(spark, [], ["k", "v"], 0.0) == {
         (("k",), "v", 0), (("v",), "k", 0), (("k",), "record", 0), (("v",), "record", 0)}
+
+
+def test_sets_with_many_valued_columns_stay_in_place(spark, monkeypatch):
+    """Rules equal trying every set, and no count shuffles more than a few rows per record."""
+    draw = random.Random(7)
+    rows = []
+    for i in range(1500):
+        person, drug = draw.randrange(300), draw.randrange(12)
+        city = None if person % 90 == 0 else f"c{person // 3}"
+        rows.append((f"p{person}", city, "odd" if i % 211 == 0 else f"s{person // 60}", f"d{drug}", f"g{drug // 2}"))
+    columns = ["person", "city", "state", "brand", "generic"]
+    shuffled, count = [], key_rules._exceptions
+
+    def watched(codes, rules, first, end):
+        shuffled.append((len(rules) * (end - first) / 1024, {rule.columns for rule in rules}))
+        return count(codes, rules, first, end)
+
+    monkeypatch.setattr(key_rules, "_exceptions", watched)
+    monkeypatch.setattr(key_rules, "ROWS_AT_ONCE", 0, raising=False)
+    result = found(spark, rows + rows[:40], columns, 0.01)
+    assert result == all_rules(rows + rows[:40], columns, 0.01)
+    assert (("person",), "city", 0) in result
+    assert max(share for share, _ in shuffled) <= 4
+    assert not any(chosen & 0b11 for _, sets in shuffled for chosen in sets)
+
+
+def test_block_with_more_combinations_than_a_long_holds():
+    draw = np.random.default_rng(3)
+    columns = [draw.integers(0, 4000, 5000) for _ in range(6)]
+    columns = [np.concatenate([column, column[:70]]) for column in columns]
+    columns[5][-20:] = 4001
+    assert list(key_rules._block_exceptions(columns, 0b11111, [5, 6])) == [20, 70]
